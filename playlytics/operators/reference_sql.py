@@ -1,0 +1,124 @@
+"""DuckDB SQL stating what the core jobs return, used by the tests as an independent check.
+
+Each statement reads the input tables registered as views under their own names
+(``raw_events``, ``media_fetches``, ``media_stored``, ``channel_map``, ``event_pages``).
+They follow the original loads/plays formulation with separate scans and joins, so they
+check the fused single-scan Spark plans rather than repeat them. Timestamps are returned
+as UTC wall-clock values.
+"""
+
+# Raw lines with a valid time, parsed to an instant; text without a zone is UTC.
+PARSED_RAW_EVENTS_CTE = r"""
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(event_timestamp,
+              '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+         THEN try_cast(CASE WHEN regexp_matches(event_timestamp, '(Z|[+-]\d{2}:\d{2})$')
+                            THEN event_timestamp ELSE event_timestamp || 'Z' END
+                       AS TIMESTAMPTZ)
+    END AS ts
+  FROM raw_events
+)"""
+
+# Curated events: four-key duplicates removed, survivor by fraction, IP, country.
+CURATED_EVENTS_CTE = PARSED_RAW_EVENTS_CTE + r""",
+ranked AS (
+  SELECT media_id, visitor_id, event_key, watched_percent,
+         timezone('UTC', ts) AS event_timestamp, ip_address, country,
+         CAST(timezone('UTC', ts) AS DATE) AS event_date,
+         row_number() OVER (PARTITION BY media_id, visitor_id, event_key, ts
+                            ORDER BY watched_percent DESC NULLS LAST,
+                                     ip_address DESC NULLS LAST,
+                                     country DESC NULLS LAST) AS rn
+  FROM parsed WHERE ts IS NOT NULL
+),
+events AS (
+  SELECT media_id, visitor_id, event_key, watched_percent, event_timestamp,
+         ip_address, country, event_date
+  FROM ranked WHERE rn = 1
+)"""
+
+EVENTS_BACKFILL_SQL = "WITH " + CURATED_EVENTS_CTE + "\nSELECT * FROM events"
+
+MEDIA_ENGAGEMENT_DAILY_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+plays AS (
+  SELECT event_date, media_id, COUNT(DISTINCT visitor_id) AS unique_plays
+  FROM events WHERE watched_percent > 0.01 GROUP BY event_date, media_id
+),
+loads AS (
+  SELECT event_date, media_id, COUNT(DISTINCT visitor_id) AS unique_loads
+  FROM events GROUP BY event_date, media_id
+)
+SELECT event_date, media_id,
+       CAST(unique_plays AS BIGINT) AS unique_plays,
+       CAST(unique_loads AS BIGINT) AS unique_loads,
+       CASE WHEN unique_loads > 0 AND unique_plays IS NOT NULL
+            THEN CAST((2 * 1000 * unique_plays + unique_loads) // (2 * unique_loads) AS DOUBLE)
+                 / 1000 END AS play_rate
+FROM loads LEFT JOIN plays USING (event_date, media_id)
+"""
+
+VISITOR_INFO_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+ranked_events AS (
+  SELECT visitor_id, country, ip_address,
+         row_number() OVER (PARTITION BY visitor_id
+                            ORDER BY event_timestamp DESC, event_key DESC NULLS LAST,
+                                     country DESC NULLS LAST,
+                                     ip_address DESC NULLS LAST) AS row_num
+  FROM events
+)
+SELECT visitor_id, country, ip_address FROM ranked_events WHERE row_num = 1
+"""
+
+TIMESTAMP_REJECTS_SQL = "WITH " + PARSED_RAW_EVENTS_CTE + r"""
+SELECT media_id, visitor_id, ip_address, country, event_key, watched_percent,
+       event_timestamp, event_date,
+       CASE WHEN event_timestamp IS NULL THEN 'null'
+            WHEN regexp_full_match(event_timestamp, '\s*') THEN 'empty'
+            ELSE 'unparseable' END AS reason
+FROM parsed WHERE ts IS NULL
+"""
+
+RAW_ROWS_PER_DAY_SQL = r"""
+SELECT event_date, COUNT(*) AS rows, COUNT(DISTINCT media_id) AS media
+FROM raw_events GROUP BY event_date
+"""
+
+TOP_COUNTRIES_BY_VIEWERS_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+latest AS (
+  SELECT visitor_id, country,
+         row_number() OVER (PARTITION BY visitor_id
+                            ORDER BY event_timestamp DESC, event_key DESC NULLS LAST,
+                                     country DESC NULLS LAST,
+                                     ip_address DESC NULLS LAST) AS rn
+  FROM events
+),
+viewers AS (
+  SELECT DISTINCT visitor_id FROM events
+  WHERE watched_percent > 0.01 AND visitor_id IS NOT NULL AND event_key IS NOT NULL
+),
+country_counts AS (
+  SELECT l.country, COUNT(*) AS country_viewers
+  FROM viewers v JOIN latest l ON l.visitor_id = v.visitor_id AND l.rn = 1
+  GROUP BY l.country
+),
+total AS (SELECT COUNT(*) AS total_viewers FROM viewers)
+SELECT country, CAST(country_viewers AS BIGINT) AS country_viewers,
+       CAST((2 * 100 * 100 * country_viewers + total_viewers) // (2 * total_viewers) AS DOUBLE)
+         / 100 AS percent_viewers
+FROM country_counts, total
+ORDER BY percent_viewers DESC, country ASC NULLS LAST
+LIMIT 5
+"""
+
+MEDIA_DOC_FLATTEN_SQL = r"""
+SELECT f.media_id, timezone('UTC', f.fetched_at) AS fetched_at, f.id,
+       COALESCE(f.name, '') AS name,
+       COALESCE(regexp_replace(f.assets[1].url, '\.bin$', '.mp4'), '') AS url,
+       COALESCE(c.channel, 'Unknown') AS channel,
+       f.duration,
+       COALESCE(f.created, '') AS created_at,
+       COALESCE(f.updated, '') AS updated_at
+FROM media_fetches f LEFT JOIN channel_map c USING (media_id)
+WHERE f.http_status = 200
+"""
