@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import curate, engagement, media, reports
+from playlytics.operators import analytics, curate, engagement, media, reports
 from playlytics.session import use_utc
 from playlytics.sources import tables
 
@@ -103,3 +103,115 @@ def media_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return media.media_info_history(tables.media_stored(spark, tables_dir),
                                     tables.media_fetches(spark, tables_dir),
                                     tables.channel_map(spark, tables_dir))
+
+
+# --- analytics --------------------------------------------------------------------------
+
+def media_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = curated_events(spark, tables_dir)
+    return analytics.media_lifetime_summary(
+        events, engagement.visitor_engagement_daily(events, media_dimension(spark, tables_dir)))
+
+
+def channel_daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.channel_daily_engagement(curated_events(spark, tables_dir),
+                                              media_dimension(spark, tables_dir))
+
+
+def country_daily_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = curated_events(spark, tables_dir)
+    return analytics.country_daily_viewers(events, engagement.visitor_info(events))
+
+
+def monthly_unique_viewers_by_media(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_unique_viewers_by_media(curated_events(spark, tables_dir))
+
+
+def top_media_by_monthly_plays(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return analytics.top_media_by_monthly_plays(media_engagement_daily(spark, tables_dir), k)
+
+
+def audience_retention_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.audience_retention_curve(curated_events(spark, tables_dir))
+
+
+def completion_rate_daily(spark: SparkSession, tables_dir: str,
+                          threshold: float = 0.95) -> DataFrame:
+    return analytics.completion_rate_daily(curated_events(spark, tables_dir), threshold)
+
+
+def media_daily_watch_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.media_daily_watch_time(visitor_engagement_daily(spark, tables_dir))
+
+
+def watch_time_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = curated_events(spark, tables_dir)
+    daily = engagement.visitor_engagement_daily(events, media_dimension(spark, tables_dir))
+    return analytics.watch_time_by_country(daily, engagement.visitor_info(events))
+
+
+def hourly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_engagement(curated_events(spark, tables_dir))
+
+
+def new_vs_returning_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.new_vs_returning_daily(curated_events(spark, tables_dir))
+
+
+def weekly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.weekly_cohort_retention(curated_events(spark, tables_dir))
+
+
+def viewer_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return analytics.viewer_sessions(curated_events(spark, tables_dir), gap_minutes)
+
+
+def rolling_7day_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rolling_7day_engagement(curated_events(spark, tables_dir))
+
+
+def heavy_visitors_daily(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return analytics.heavy_visitors_daily(curated_events(spark, tables_dir), k)
+
+
+def shared_ip_visitors(spark: SparkSession, tables_dir: str, min_visitors: int = 10) -> DataFrame:
+    return analytics.shared_ip_visitors(curated_events(spark, tables_dir), min_visitors)
+
+
+def play_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.play_rate_anomalies(media_engagement_daily(spark, tables_dir))
+
+
+def first_play_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.first_play_latency(curated_events(spark, tables_dir))
+
+
+def visitor_country_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.visitor_country_history(curated_events(spark, tables_dir))
+
+
+def raw_rows_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return analytics.raw_rows_per_day(tables.raw_events(spark, tables_dir))
+
+
+def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return analytics.late_landings(tables.raw_events(spark, tables_dir))
+
+
+def data_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return analytics.data_quality_daily(tables.raw_events(spark, tables_dir))
+
+
+def media_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.media_coverage(curated_events(spark, tables_dir),
+                                    media_dimension(spark, tables_dir))
+
+
+def events_dedup_key_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    raw = tables.raw_events(spark, tables_dir)
+    return analytics.events_dedup_key_disagreement(curate.curate_events(raw),
+                                                   curate.curate_events_visit_key(raw))
