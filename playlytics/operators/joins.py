@@ -25,3 +25,19 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
     if is_small(dim, max_rows):
         dim = F.broadcast(dim)
     return fact.join(dim, on, how)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; the result keeps one copy of each key."""
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = term if cond is None else cond & term
+    out = left.join(r, cond, how)
+    if how in ("right", "right_outer", "full", "full_outer", "outer"):
+        for k in keys:
+            out = out.withColumn(k, F.coalesce(left[k], F.col(f"__r_{k}")))
+    return out.drop(*[f"__r_{k}" for k in keys])

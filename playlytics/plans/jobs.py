@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators import analytics, curate, engagement, media, reports
 from playlytics.session import use_utc
-from playlytics.sources import tables
+from playlytics.sources import event_pages, tables
 
 
 def curated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,3 +215,18 @@ def events_dedup_key_disagreement(spark: SparkSession, tables_dir: str) -> DataF
     raw = tables.raw_events(spark, tables_dir)
     return analytics.events_dedup_key_disagreement(curate.curate_events(raw),
                                                    curate.curate_events_visit_key(raw))
+
+
+# --- API pages --------------------------------------------------------------------------
+
+def event_page_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per event object of every counted API page response."""
+    use_utc(spark)
+    counted = event_pages.counted_pages(tables.event_pages(spark, tables_dir))
+    return event_pages.page_objects(counted)
+
+
+def event_page_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per API request: attempts, pages, events, completeness and pages needed."""
+    use_utc(spark)
+    return event_pages.request_audit(tables.event_pages(spark, tables_dir))
