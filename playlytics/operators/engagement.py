@@ -69,23 +69,27 @@ def visitor_engagement_daily(events: DataFrame, media: DataFrame) -> DataFrame:
     joined = join_dimension(events.select(*DAY_MEDIA_VISITOR, "event_key", "watched_percent"),
                             media_durations(media), "media_id", "left")
     counted_play = is_play() & F.col("visitor_id").isNotNull()
-    seconds = F.when(counted_play, product_half_up("watched_percent", "duration", 3))
+    # Seconds of a play in integer thousandths, so sums are exact and stay in longs.
+    millis = F.when(counted_play, (product_half_up("watched_percent", "duration", 3)
+                                   * F.lit(1000)).cast("long"))
     per_key = (joined
                .groupBy(*DAY_MEDIA_VISITOR, "event_key")
                .agg(F.max(counted_play).alias("played"),
-                    F.sum_distinct(seconds).alias("seconds")))
+                    F.collect_set(millis).alias("millis")))
+    key_millis = F.aggregate("millis", F.lit(0).cast("long"), lambda acc, x: acc + x)
     per_visitor = (per_key
                    .groupBy(*DAY_MEDIA_VISITOR)
                    .agg(F.count("event_key").alias("unique_loads"),
                         F.count(F.when(F.col("played"), F.col("event_key"))).alias("unique_plays"),
-                        F.sum("seconds").alias("watch")))
+                        F.sum(key_millis).alias("watch_ms")))
     rate = ratio_half_up("unique_plays", "unique_loads", 3)
+    watch = (F.col("watch_ms").cast("decimal(38,0)") / F.lit(1000)).cast("double")
     return per_visitor.select(
         *DAY_MEDIA_VISITOR,
         F.col("unique_plays").cast("long").alias("unique_plays"),
         F.col("unique_loads").cast("long").alias("unique_loads"),
         F.when(F.col("unique_plays") > 0, rate).otherwise(F.lit(0.0)).alias("play_rate"),
-        F.coalesce(F.round("watch", 3).cast("double"), F.lit(0.0)).alias("watch_time"),
+        F.coalesce(watch, F.lit(0.0)).alias("watch_time"),
     )
 
 

@@ -44,7 +44,8 @@ def previous_values(df: DataFrame, entity: list[str], order: list[str], values:
     for v in values:
         rows = rows.withColumn(prefix + v, F.lag(v).over(w))
     # Last row of each chunk, carried to the first row of the entity's next chunk.
-    key = F.struct(*[F.col(c) for c in order], *[F.col(v) for v in values])
+    key = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                   *[F.col(v).alias(f"v_{v}") for v in values])
     edge = F.min(key) if reverse else F.max(key)
     summary = df.groupBy(*chunk).agg(edge.alias("__edge"))
     sw = Window.partitionBy(*entity).orderBy(F.col(bucket).desc() if reverse else F.col(bucket))
@@ -53,7 +54,7 @@ def previous_values(df: DataFrame, entity: list[str], order: list[str], values:
     rows = rows.join(carried, chunk, "left")
     for v in values:
         first_in_chunk = F.col(pos) == 1
-        rows = rows.withColumn(prefix + v, F.when(first_in_chunk, F.col("__carry").getField(v))
+        rows = rows.withColumn(prefix + v, F.when(first_in_chunk, F.col("__carry").getField(f"v_{v}"))
                                .otherwise(F.col(prefix + v)))
     return rows.drop(pos, "__carry")
 
@@ -68,12 +69,13 @@ def fill_forward(df: DataFrame, entity: list[str], order: list[str], value: str,
     rows = df.withColumn(out, F.last(value, ignorenulls=True).over(running))
     summary = (df.where(F.col(value).isNotNull())
                .groupBy(*chunk)
-               .agg(F.max(F.struct(*[F.col(c) for c in order], F.col(value))).alias("__last")))
+               .agg(F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                                   F.col(value).alias("v"))).alias("__last")))
     all_chunks = df.select(*chunk).distinct()
     summary = all_chunks.join(summary, chunk, "left")
     sw = (Window.partitionBy(*entity).orderBy(bucket)
           .rowsBetween(Window.unboundedPreceding, -1))
-    carried = summary.select(*chunk, F.last(F.col("__last").getField(value), ignorenulls=True)
+    carried = summary.select(*chunk, F.last(F.col("__last").getField("v"), ignorenulls=True)
                              .over(sw).alias("__carry"))
     rows = rows.join(carried, chunk, "left")
     return rows.withColumn(out, F.coalesce(F.col(out), F.col("__carry"))).drop("__carry")

@@ -31,8 +31,12 @@ def stored_media(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def media_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated media dimension built from the stored records."""
-    return media.media_curate(stored_media(spark, tables_dir))
+    """The curated media dimension built from the stored records.
+
+    It is small and read by several joins, so it is materialised once in the shared
+    checkpoint folder; its lineage (windows over every ingest run) is cut there.
+    """
+    return media.media_curate(stored_media(spark, tables_dir)).checkpoint(eager=True)
 
 
 # --- curation ---------------------------------------------------------------------------
