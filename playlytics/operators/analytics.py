@@ -307,7 +307,8 @@ def first_play_latency(events: DataFrame) -> DataFrame:
     out = (pairs.groupBy("media_id")
            .agg(F.count(F.lit(1)).alias("loaders"),
                 F.count("first_play").alias("players"),
-                F.percentile_disc(F.col("secs"), F.lit(0.5)).alias("median_seconds"),
+                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY secs)")
+                .alias("median_seconds"),
                 F.count(F.when(F.col("first_play") == F.col("first_load"), True))
                 .alias("same_event")))
     return out.select("media_id", F.col("loaders").cast("long").alias("loaders"),
