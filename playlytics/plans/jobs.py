@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import analytics, curate, engagement, media, reports
+from playlytics.operators import analytics, curate, engagement, media, reports, sketches
 from playlytics.session import use_utc
 from playlytics.sources import event_pages, tables
 
@@ -234,3 +234,28 @@ def event_page_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per API request: attempts, pages, events, completeness and pages needed."""
     use_utc(spark)
     return event_pages.request_audit(tables.event_pages(spark, tables_dir))
+
+
+# --- approximate summaries ----------------------------------------------------------------
+
+def approx_daily_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_daily_viewers(curated_events(spark, tables_dir))
+
+
+def approx_monthly_viewers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = curated_events(spark, tables_dir)
+    return sketches.approx_monthly_viewers_by_country(events, engagement.visitor_info(events))
+
+
+def watch_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.watch_time_quantiles(curated_events(spark, tables_dir),
+                                         media_dimension(spark, tables_dir))
+
+
+def approx_top_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_visitors(curated_events(spark, tables_dir))
+
+
+def approx_top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = curated_events(spark, tables_dir)
+    return sketches.approx_top_countries(events, engagement.visitor_info(events))
