@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import analytics, curate, engagement, media, reports, sketches
+from playlytics.operators import analytics, curate, engagement, graph, media, reports, sketches
 from playlytics.session import use_utc
 from playlytics.sources import event_pages, tables
 
@@ -259,3 +259,14 @@ def approx_top_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = curated_events(spark, tables_dir)
     return sketches.approx_top_countries(events, engagement.visitor_info(events))
+
+
+# --- graphs -------------------------------------------------------------------------------
+
+def visitor_identity_clusters(spark: SparkSession, tables_dir: str,
+                              max_visitors: int = 50) -> DataFrame:
+    return graph.visitor_identity_clusters(curated_events(spark, tables_dir), max_visitors)
+
+
+def media_coview_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.media_coview_rank(curated_events(spark, tables_dir))
