@@ -81,9 +81,19 @@ def _writer(df: DataFrame, mode: str, dynamic: bool):
 
 # --- raw events ----------------------------------------------------------------------
 
-def write_raw_days(raw: DataFrame, lake: Lake, files_per_day: int = DEFAULT_FILES_PER_DAY) -> None:
+# Lines landed from API page responses also record the response they came from, so a
+# later response of the same page can replace them.
+SOURCE_COLUMNS = ["src_start_date", "src_page", "src_fetched_at"]
+SOURCE_FIELDS = [T.StructField("src_start_date", T.DateType()),
+                 T.StructField("src_page", T.IntegerType()),
+                 T.StructField("src_fetched_at", T.TimestampType())]
+
+
+def write_raw_days(raw: DataFrame, lake: Lake, files_per_day: int = DEFAULT_FILES_PER_DAY,
+                   with_sources: bool = False) -> None:
     """Replace the raw folders of the landed days present in ``raw``; others stay."""
-    rows = raw.select(schemas.RAW_EVENT_COLUMNS)
+    cols = schemas.RAW_EVENT_COLUMNS + (SOURCE_COLUMNS if with_sources else [])
+    rows = raw.select(cols)
     (_writer(_spread(rows, "event_date", files_per_day), "overwrite", dynamic=True)
      .option("ignoreNullFields", "false")
      .partitionBy("event_date")
@@ -100,6 +110,25 @@ def read_raw(spark: SparkSession, lake: Lake, days: list | None = None) -> DataF
     return df
 
 
+def read_raw_with_sources(spark: SparkSession, lake: Lake, days: list) -> DataFrame:
+    """Raw rows of ``days`` with the API response each came from (NULL for other lines)."""
+    schema = T.StructType(schemas.RAW_EVENT_LINE.fields + SOURCE_FIELDS
+                          + [T.StructField("event_date", T.DateType())])
+    return (spark.read.schema(schema).json(lake.raw_events)
+            .where(F.col("event_date").isin(list(days)))
+            .select(*schemas.RAW_EVENT_COLUMNS, *SOURCE_COLUMNS))
+
+
+def clear_raw_days(spark: SparkSession, lake: Lake, days: list) -> None:
+    """Replace the given raw folders, and their index rows, with no lines."""
+    line = T.StructType(schemas.RAW_EVENT_LINE.fields)
+    for day in days:
+        (spark.createDataFrame([], line).write.mode("overwrite")
+         .json(f"{lake.raw_events}/event_date={day.isoformat()}"))
+        (spark.createDataFrame([], "utc_date DATE, rows BIGINT").write.mode("overwrite")
+         .parquet(f"{lake.landings}/event_date={day.isoformat()}"))
+
+
 def raw_tree_exists(spark: SparkSession, lake: Lake) -> bool:
     return _exists(spark, lake.raw_events)
 
