@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import analytics, curate, engagement, graph, media, reports, sketches
+from playlytics.operators import (analytics, curate, engagement, graph, media, models, reports,
+                                  sketches)
 from playlytics.session import use_utc
 from playlytics.sources import event_pages, tables
 
@@ -270,3 +271,27 @@ def visitor_identity_clusters(spark: SparkSession, tables_dir: str,
 
 def media_coview_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.media_coview_rank(curated_events(spark, tables_dir))
+
+
+# --- models -------------------------------------------------------------------------------
+
+def visitor_segments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    return models.visitor_segments(curated_events(spark, tables_dir), k)
+
+
+def play_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.play_propensity(curated_events(spark, tables_dir),
+                                  media_dimension(spark, tables_dir))
+
+
+def daily_loads_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    return models.daily_loads_forecast(media_engagement_daily(spark, tables_dir), horizon)
+
+
+def visitor_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores, _ = models.visitor_return(curated_events(spark, tables_dir))
+    return scores
+
+
+def media_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return models.media_recommendations(curated_events(spark, tables_dir), k)
