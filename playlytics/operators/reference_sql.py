@@ -682,3 +682,42 @@ SELECT a.media_id, a.start_date, a.attempts, COALESCE(r.pages_ok, 0) AS pages_ok
 FROM attempts a LEFT JOIN req r
   ON a.media_id = r.media_id AND a.start_date IS NOT DISTINCT FROM r.start_date
 """
+
+# --- loads and publications ---------------------------------------------------------------
+
+EVENTS_BULK_LOAD_SQL = "WITH " + _COUNTED_PAGES_CTE + r""",
+flat AS (
+  SELECT media_id, o.visitor_key AS visitor_id, o.ip AS ip_address, o.country AS country,
+         o.event_key AS event_key, o.percent_viewed AS watched_percent,
+         o.received_at AS event_timestamp
+  FROM (SELECT media_id, unnest(arr) AS o FROM objects WHERE start_date IS NULL)
+)
+SELECT *, CAST(substr(event_timestamp, 1, 10) AS DATE) AS event_date FROM flat
+WHERE regexp_full_match(event_timestamp,
+        '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+  AND try_cast(CASE WHEN regexp_matches(event_timestamp, '(Z|[+-]\d{2}:\d{2})$')
+                    THEN event_timestamp ELSE event_timestamp || 'Z' END AS TIMESTAMPTZ)
+      IS NOT NULL
+"""
+
+
+def _count_of(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS report, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
+
+
+REPORTS_REFRESH_SQL = "\nUNION ALL\n".join([
+    _count_of("monthly_plays_by_title", MONTHLY_PLAYS_BY_TITLE_SQL),
+    _count_of("play_rate_by_channel", PLAY_RATE_BY_CHANNEL_SQL),
+    _count_of("top_countries_by_viewers", TOP_COUNTRIES_BY_VIEWERS_SQL),
+])
+
+CATALOG_PUBLISH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS object_name, '{kind}' AS object_type, "
+    f"CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, kind, sql in [
+        ("events", "table", EVENTS_BACKFILL_SQL),
+        ("media_info", "table", MEDIA_CURATE_SQL),
+        ("fact_media_engagement_daily", "view", MEDIA_ENGAGEMENT_DAILY_SQL),
+        ("fact_visitor_engagement_daily", "view", VISITOR_ENGAGEMENT_DAILY_SQL),
+        ("visitor_info", "view", VISITOR_INFO_SQL),
+    ])
