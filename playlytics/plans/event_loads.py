@@ -56,8 +56,7 @@ class BulkLoadResult:
     rejects: DataFrame      # objects without a parseable time
 
 
-def bulk_load(spark: SparkSession, pages: DataFrame, lake: lk.Lake,
-              files_per_day: int = lk.DEFAULT_FILES_PER_DAY) -> BulkLoadResult:
+def bulk_load(spark: SparkSession, pages: DataFrame, lake: lk.Lake) -> BulkLoadResult:
     """Land the objects of the undated requests as raw rows by the date in their time.
 
     Fails without writing when any request is incomplete. Replaces only the days
@@ -69,7 +68,7 @@ def bulk_load(spark: SparkSession, pages: DataFrame, lake: lk.Lake,
     rows = _raw_columns(objects, written_date("event_timestamp"))
     good = rows.where(F.col("event_date").isNotNull())
     bad = rows.where(F.col("event_date").isNull()).drop("event_date")
-    lk.write_raw_days(good, lake, files_per_day)
+    lk.write_raw_days(good, lake)
     days = [r.event_date for r in good.select("event_date").distinct().collect()]
     landed = lk.read_raw(spark, lake, days)
     lk.write_landings(landed, lake)
@@ -81,20 +80,19 @@ def bulk_load(spark: SparkSession, pages: DataFrame, lake: lk.Lake,
 
 # --- backfill ---------------------------------------------------------------------------
 
-def import_raw(raw: DataFrame, lake: lk.Lake, files_per_day: int = lk.DEFAULT_FILES_PER_DAY) -> None:
+def import_raw(raw: DataFrame, lake: lk.Lake) -> None:
     """Land an existing raw set (one row per line, with its landed day) into the lake."""
-    lk.write_raw_days(raw, lake, files_per_day)
+    lk.write_raw_days(raw, lake)
     lk.write_landings(raw, lake)
 
 
-def backfill(spark: SparkSession, raw: DataFrame, lake: lk.Lake, table: str | None = None,
-             files_per_day: int = lk.DEFAULT_FILES_PER_DAY) -> list:
+def backfill(spark: SparkSession, raw: DataFrame, lake: lk.Lake, table: str | None = None) -> list:
     """Rebuild the curated events table from the whole raw set; returns the days written.
 
     Replaces the table, quarantines lines whose time does not parse, and registers every
     partition written when a catalog ``table`` is given.
     """
-    lk.write_curated(curate_events(raw), lake, replace_all=True, files_per_day=files_per_day)
+    lk.write_curated(curate_events(raw), lake, replace_all=True)
     lk.write_rejects(timestamp_rejects(raw), lake, replace_all=True)
     days = sorted(r.event_date for r in
                   lk.read_curated(spark, lake).select("event_date").distinct().collect())
@@ -124,8 +122,7 @@ def _utc_dates(df: DataFrame) -> set:
 
 
 def daily_load(spark: SparkSession, pages: DataFrame, lake: lk.Lake, run_date: dt.date,
-               table: str | None = None,
-               files_per_day: int = lk.DEFAULT_FILES_PER_DAY) -> DailyLoadResult:
+               table: str | None = None) -> DailyLoadResult:
     """Load the day before ``run_date``: land its raw rows and update the curated table.
 
     Fails without writing when a request for the day is incomplete; changes nothing when
@@ -144,20 +141,19 @@ def daily_load(spark: SparkSession, pages: DataFrame, lake: lk.Lake, run_date: d
     landings = lk.read_landings(spark, lake)
     old_dates = _utc_dates(landings.where(F.col("event_date") == F.lit(day))
                            .select("utc_date").distinct())
-    lk.write_raw_days(rows, lake, files_per_day)
+    lk.write_raw_days(rows, lake)
     new_day = lk.read_raw(spark, lake, [day])
     lk.write_landings(new_day, lake)
     new_dates = _utc_dates(new_day.select(utc_date(parse_event_time("event_timestamp")))
                            .distinct())
     affected = sorted(old_dates | new_dates)
-    rebuild_dates(spark, lake, affected, files_per_day)
+    rebuild_dates(spark, lake, affected)
     if table:
         register_event_partitions(spark, table)
     return DailyLoadResult(day, "loaded", n, affected)
 
 
-def rebuild_dates(spark: SparkSession, lake: lk.Lake, dates: list,
-                  files_per_day: int = lk.DEFAULT_FILES_PER_DAY) -> None:
+def rebuild_dates(spark: SparkSession, lake: lk.Lake, dates: list) -> None:
     """Recompute the curated rows of the given UTC dates from every raw folder holding them."""
     if not dates:
         return
@@ -168,7 +164,7 @@ def rebuild_dates(spark: SparkSession, lake: lk.Lake, dates: list,
     if sources:
         raw = lk.read_raw(spark, lake, sources)
         curated = curate_events(raw).where(F.col("event_date").isin(dates))
-        lk.write_curated(curated, lake, replace_all=False, files_per_day=files_per_day)
+        lk.write_curated(curated, lake, replace_all=False)
     lk.clear_curated_days(spark, lake, [d for d in dates if d not in present])
 
 

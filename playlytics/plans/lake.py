@@ -26,9 +26,8 @@ from pyspark.sql import types as T
 from playlytics import schemas
 from playlytics.functions import parse_event_time, utc_date
 
-# Files written per landed or curated day; raise for large days so each file stays near
-# the target block size.
-DEFAULT_FILES_PER_DAY = 2
+# Rows per written file; large days are split over several files and tasks.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -67,15 +66,18 @@ class Lake:
         return f"{self.root}/state"
 
 
-def _spread(df: DataFrame, key: str, files_per_key: int) -> DataFrame:
-    """Cluster rows by ``key`` into ``files_per_key`` tasks per key value, so one day
-    never lands on a single task and each task writes few files."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_key))
-    return df.repartition(F.col(key), salt)
+def _spread(df: DataFrame, key: str) -> DataFrame:
+    """Range-partition rows by ``key`` and a row hash before a partitioned write.
+
+    Each task then holds a contiguous run of days, so it writes few files, and a heavy
+    day is cut into several tasks by the hash; the number of tasks follows the shuffle
+    settings and adaptive coalescing rather than a fixed count per day.
+    """
+    return df.repartitionByRange(F.col(key), F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def _writer(df: DataFrame, mode: str, dynamic: bool):
-    w = df.write.mode(mode)
+    w = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     return w.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
 
 
@@ -89,12 +91,11 @@ SOURCE_FIELDS = [T.StructField("src_start_date", T.DateType()),
                  T.StructField("src_fetched_at", T.TimestampType())]
 
 
-def write_raw_days(raw: DataFrame, lake: Lake, files_per_day: int = DEFAULT_FILES_PER_DAY,
-                   with_sources: bool = False) -> None:
+def write_raw_days(raw: DataFrame, lake: Lake, with_sources: bool = False) -> None:
     """Replace the raw folders of the landed days present in ``raw``; others stay."""
     cols = schemas.RAW_EVENT_COLUMNS + (SOURCE_COLUMNS if with_sources else [])
     rows = raw.select(cols)
-    (_writer(_spread(rows, "event_date", files_per_day), "overwrite", dynamic=True)
+    (_writer(_spread(rows, "event_date"), "overwrite", dynamic=True)
      .option("ignoreNullFields", "false")
      .partitionBy("event_date")
      .json(lake.raw_events))
@@ -164,10 +165,9 @@ def read_landings(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # --- curated events ------------------------------------------------------------------
 
-def write_curated(events: DataFrame, lake: Lake, replace_all: bool,
-                  files_per_day: int = DEFAULT_FILES_PER_DAY) -> None:
+def write_curated(events: DataFrame, lake: Lake, replace_all: bool) -> None:
     """Write curated events by UTC day: the whole table, or only the days present."""
-    rows = _spread(events.select(schemas.CURATED_EVENT_COLUMNS), "event_date", files_per_day)
+    rows = _spread(events.select(schemas.CURATED_EVENT_COLUMNS), "event_date")
     (_writer(rows, "overwrite", dynamic=not replace_all)
      .partitionBy("event_date").parquet(lake.curated_events))
 
