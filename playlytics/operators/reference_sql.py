@@ -2,7 +2,7 @@
 
 Each statement reads the input tables registered as views under their own names
 (``raw_events``, ``media_fetches``, ``media_stored``, ``channel_map``, ``event_pages``).
-They follow the original loads/plays formulation with separate scans and joins, so they
+They use the plain loads/plays formulation with separate scans and joins, so they
 check the fused single-scan Spark plans rather than repeat them. Timestamps are returned
 as UTC wall-clock values.
 """
