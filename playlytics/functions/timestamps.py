@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 # Accepted version-time text for media records: the zone is required.
 OFFSET_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -33,8 +32,12 @@ def parse_event_time(text) -> Column:
     Text without a zone is read as UTC, independent of the session time zone.
     """
     s = _col(text)
-    with_zone = F.when(s.rlike(_ZONE_SUFFIX), s).otherwise(F.concat(s, F.lit("Z")))
-    return F.when(s.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(with_zone))
+    # Once the pattern holds, a zone is present exactly when the text ends in "Z" or has
+    # its sign six characters from the end; a fixed-position test is cheaper than a
+    # second regular expression on the hottest expression of every event job.
+    has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    with_zone = F.when(has_zone, s).otherwise(F.concat(s, F.lit("Z")))
+    return F.when(s.rlike(EVENT_TIME_PATTERN), with_zone.try_cast("timestamp"))
 
 
 def parse_offset_time(text) -> Column:

@@ -16,6 +16,9 @@ from playlytics.functions import (is_play, parse_event_time, ratio_half_up, utc_
                                   utc_hour_start, week_start, year_month)
 from playlytics.operators import sequences
 from playlytics.operators.joins import join_dimension
+from playlytics.operators.curate import CURATED_EVENTS_CTE, PARSED_RAW_EVENTS_CTE
+from playlytics.operators.engagement import MEDIA_DAILY_CTE
+from playlytics.operators.media import MEDIA_CTE
 
 DAY_MEDIA = ["event_date", "media_id"]
 
@@ -433,3 +436,404 @@ def events_dedup_key_disagreement(four_keys: DataFrame, three_keys: DataFrame) -
                       (four - three).cast("long").alias("removed_by_three_keys"),
                       F.coalesce(F.col("groups_with_several_keys"), F.lit(0)).cast("long")
                       .alias("groups_with_several_keys"))
+
+
+# --- DuckDB statement of the same result -----------------------------------------
+# An independent check for the tests: plain SQL over the input tables registered as
+# views under their own names. Timestamps come back as UTC wall-clock values.
+
+
+RAW_ROWS_PER_DAY_SQL = r"""
+SELECT event_date, COUNT(*) AS rows, COUNT(DISTINCT media_id) AS media
+FROM raw_events GROUP BY event_date
+"""
+
+
+
+LATE_LANDINGS_SQL = "WITH " + PARSED_RAW_EVENTS_CTE + r"""
+SELECT event_date, CAST(event_date - CAST(timezone('UTC', ts) AS DATE) AS INTEGER) AS lag_days,
+       COUNT(*) AS rows
+FROM parsed WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+
+
+DATA_QUALITY_DAILY_SQL = "WITH " + PARSED_RAW_EVENTS_CTE + r""",
+distinct_lines AS (
+  SELECT event_date, COUNT(*) AS n FROM (SELECT DISTINCT * FROM raw_events) GROUP BY event_date
+)
+SELECT p.event_date, COUNT(*) AS rows,
+  COUNT(*) FILTER (WHERE visitor_id IS NULL) AS null_visitor,
+  COUNT(*) FILTER (WHERE country IS NULL) AS null_country,
+  COUNT(*) FILTER (WHERE event_key IS NULL) AS null_event_key,
+  COUNT(*) FILTER (WHERE watched_percent IS NULL) AS null_fraction,
+  COUNT(*) FILTER (WHERE ts IS NULL) AS bad_timestamp,
+  COUNT(*) - ANY_VALUE(d.n) AS exact_repeats,
+  COUNT(*) FILTER (WHERE watched_percent < 0 OR watched_percent > 1) AS fraction_out_of_range
+FROM parsed p JOIN distinct_lines d USING (event_date)
+GROUP BY p.event_date
+"""
+
+
+
+EVENTS_DEDUP_KEY_DISAGREEMENT_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+three AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date,
+         row_number() OVER (PARTITION BY visitor_id, media_id, ts) AS rn
+  FROM parsed WHERE ts IS NOT NULL
+),
+a AS (SELECT event_date, COUNT(*) AS n4 FROM events GROUP BY ALL),
+b AS (SELECT event_date, COUNT(*) AS n3 FROM three WHERE rn = 1 GROUP BY ALL),
+g AS (
+  SELECT event_date, COUNT(*) FILTER (WHERE k > 1) AS several
+  FROM (SELECT event_date, visitor_id, media_id, event_timestamp, COUNT(*) AS k
+        FROM events GROUP BY ALL)
+  GROUP BY event_date
+)
+SELECT COALESCE(a.event_date, b.event_date) AS event_date,
+       COALESCE(n4, 0) AS rows_four_keys, COALESCE(n3, 0) AS rows_three_keys,
+       COALESCE(n4, 0) - COALESCE(n3, 0) AS removed_by_three_keys,
+       COALESCE(several, 0) AS groups_with_several_keys
+FROM a FULL JOIN b ON a.event_date = b.event_date
+LEFT JOIN g ON g.event_date = COALESCE(a.event_date, b.event_date)
+"""
+
+
+
+HOURLY_ENGAGEMENT_SQL = "WITH " + CURATED_EVENTS_CTE + r"""
+SELECT date_trunc('hour', event_timestamp) AS hour_start, media_id,
+       COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE watched_percent > 0.01) AS plays,
+       COUNT(DISTINCT visitor_id) AS loaders,
+       COUNT(DISTINCT visitor_id) FILTER (WHERE watched_percent > 0.01) AS viewers
+FROM events GROUP BY ALL
+"""
+
+
+
+COMPLETION_RATE_DAILY_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+views AS (
+  SELECT event_date, media_id, event_key, MAX(watched_percent) AS reach
+  FROM events WHERE event_key IS NOT NULL GROUP BY ALL
+)
+SELECT event_date, media_id, COUNT(*) AS views,
+       COUNT(*) FILTER (WHERE reach >= 0.95) AS completed,
+       CAST((2000 * COUNT(*) FILTER (WHERE reach >= 0.95) + COUNT(*)) // (2 * COUNT(*))
+            AS DOUBLE) / 1000 AS completion_rate
+FROM views GROUP BY ALL
+"""
+
+
+
+AUDIENCE_RETENTION_CURVE_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+views AS (
+  SELECT media_id, event_key, MAX(watched_percent) AS reach
+  FROM events WHERE event_key IS NOT NULL AND watched_percent IS NOT NULL GROUP BY ALL
+),
+steps AS (SELECT CAST(range AS INTEGER) AS step FROM range(1, 11))
+SELECT media_id, step, COUNT(*) FILTER (WHERE reach >= step / 10) AS views_reached,
+       CAST((20000 * COUNT(*) FILTER (WHERE reach >= step / 10) + COUNT(*)) // (2 * COUNT(*))
+            AS DOUBLE) / 10000 AS share
+FROM views, steps GROUP BY media_id, step
+"""
+
+
+
+MONTHLY_UNIQUE_VIEWERS_BY_MEDIA_SQL = "WITH " + CURATED_EVENTS_CTE + r"""
+SELECT media_id, strftime(event_date, '%Y-%m') AS year_month,
+       COUNT(DISTINCT visitor_id) AS loaders,
+       COUNT(DISTINCT visitor_id) FILTER (WHERE watched_percent > 0.01) AS viewers
+FROM events GROUP BY ALL
+"""
+
+
+
+TOP_MEDIA_BY_MONTHLY_PLAYS_SQL = "WITH " + CURATED_EVENTS_CTE + "," + MEDIA_DAILY_CTE + r""",
+monthly AS (
+  SELECT strftime(event_date, '%Y-%m') AS year_month, media_id,
+         SUM(COALESCE(unique_plays, 0)) AS plays
+  FROM v1 GROUP BY ALL
+),
+top_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY plays DESC, media_id) AS rank
+  FROM monthly
+)
+SELECT year_month, CAST(rank AS INTEGER) AS rank, media_id, CAST(plays AS BIGINT) AS plays
+FROM top_ranked WHERE rank <= 10
+"""
+
+
+
+CHANNEL_DAILY_ENGAGEMENT_SQL = "WITH " + CURATED_EVENTS_CTE + "," + MEDIA_CTE + r""",
+agg AS (
+  SELECT e.event_date, m.channel, COUNT(DISTINCT e.visitor_id) AS loaders,
+         COUNT(DISTINCT e.visitor_id) FILTER (WHERE e.watched_percent > 0.01) AS viewers
+  FROM events e JOIN media m USING (media_id) GROUP BY ALL
+)
+SELECT event_date, channel, loaders, viewers,
+       CASE WHEN loaders > 0 THEN CAST((2000 * viewers + loaders) // (2 * loaders) AS DOUBLE)
+            / 1000 END AS play_rate
+FROM agg
+"""
+
+
+
+LATEST_COUNTRY_CTE = r""",
+latest AS (
+  SELECT visitor_id, country, ip_address FROM (
+    SELECT visitor_id, country, ip_address,
+           row_number() OVER (PARTITION BY visitor_id
+                              ORDER BY event_timestamp DESC, event_key DESC NULLS LAST,
+                                       country DESC NULLS LAST,
+                                       ip_address DESC NULLS LAST) AS rn
+    FROM events) WHERE rn = 1
+)"""
+
+
+
+COUNTRY_DAILY_VIEWERS_SQL = "WITH " + CURATED_EVENTS_CTE + LATEST_COUNTRY_CTE + r""",
+viewers AS (
+  SELECT DISTINCT event_date, visitor_id FROM events
+  WHERE visitor_id IS NOT NULL AND watched_percent > 0.01
+),
+per AS (
+  SELECT v.event_date, l.country, COUNT(*) AS viewers
+  FROM viewers v JOIN latest l USING (visitor_id) GROUP BY ALL
+)
+SELECT event_date, country, viewers,
+       CAST((20000 * viewers + SUM(viewers) OVER (PARTITION BY event_date))
+            // (2 * SUM(viewers) OVER (PARTITION BY event_date)) AS DOUBLE) / 100 AS share
+FROM per
+"""
+
+
+
+NEW_VS_RETURNING_DAILY_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+days AS (
+  SELECT DISTINCT event_date, visitor_id FROM events
+  WHERE visitor_id IS NOT NULL AND watched_percent > 0.01
+),
+firsts AS (SELECT visitor_id, MIN(event_date) AS first_date FROM days GROUP BY ALL)
+SELECT event_date, COUNT(*) AS viewers,
+       COUNT(*) FILTER (WHERE event_date = first_date) AS new_viewers,
+       COUNT(*) FILTER (WHERE event_date <> first_date) AS returning_viewers
+FROM days JOIN firsts USING (visitor_id) GROUP BY event_date
+"""
+
+
+
+WEEKLY_COHORT_RETENTION_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+weeks AS (
+  SELECT DISTINCT CAST(date_trunc('week', event_date) AS DATE) AS week, visitor_id
+  FROM events WHERE visitor_id IS NOT NULL AND watched_percent > 0.01
+),
+cohorts AS (SELECT visitor_id, MIN(week) AS cohort_week FROM weeks GROUP BY ALL),
+sizes AS (SELECT cohort_week, COUNT(*) AS cohort_size FROM cohorts GROUP BY ALL),
+active AS (
+  SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset,
+         COUNT(*) AS active
+  FROM weeks w JOIN cohorts c USING (visitor_id) GROUP BY ALL
+)
+SELECT a.cohort_week, a.week_offset, s.cohort_size, a.active,
+       CAST((20000 * a.active + s.cohort_size) // (2 * s.cohort_size) AS DOUBLE) / 10000
+         AS retention
+FROM active a JOIN sizes s USING (cohort_week)
+"""
+
+
+
+HEAVY_VISITORS_DAILY_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+per AS (
+  SELECT event_date, visitor_id, COUNT(DISTINCT event_key) AS loads,
+         COUNT(DISTINCT media_id) AS media
+  FROM events WHERE visitor_id IS NOT NULL GROUP BY ALL
+),
+top_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY loads DESC, visitor_id) AS rank
+  FROM per
+)
+SELECT event_date, CAST(rank AS INTEGER) AS rank, visitor_id, loads, media
+FROM top_ranked WHERE rank <= 20
+"""
+
+
+
+SHARED_IP_VISITORS_SQL = "WITH " + CURATED_EVENTS_CTE + r"""
+SELECT ip_address, COUNT(DISTINCT visitor_id) AS visitors, COUNT(*) AS events,
+       MIN(event_timestamp) AS first_seen, MAX(event_timestamp) AS last_seen
+FROM events WHERE ip_address IS NOT NULL AND visitor_id IS NOT NULL
+GROUP BY ip_address HAVING COUNT(DISTINCT visitor_id) >= 10
+"""
+
+
+
+FIRST_PLAY_LATENCY_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+pairs AS (
+  SELECT media_id, visitor_id, MIN(event_timestamp) AS first_load,
+         MIN(event_timestamp) FILTER (WHERE watched_percent > 0.01) AS first_play
+  FROM events WHERE visitor_id IS NOT NULL GROUP BY ALL
+)
+SELECT media_id, COUNT(*) AS loaders, COUNT(first_play) AS players,
+       CAST(quantile_disc(CAST(floor((epoch_us(first_play) - epoch_us(first_load)) / 1e6)
+                               AS BIGINT), 0.5) AS BIGINT) AS median_seconds,
+       COUNT(*) FILTER (WHERE first_play = first_load) AS same_event
+FROM pairs GROUP BY media_id
+"""
+
+
+
+VIEWER_SESSIONS_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+ordered AS (
+  SELECT *, LAG(event_timestamp) OVER (PARTITION BY visitor_id ORDER BY event_timestamp)
+            AS prev_ts
+  FROM events WHERE visitor_id IS NOT NULL
+),
+marked AS (
+  SELECT *, SUM(CASE WHEN prev_ts IS NULL OR event_timestamp - prev_ts > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END)
+              OVER (PARTITION BY visitor_id ORDER BY event_timestamp
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM ordered
+)
+SELECT visitor_id, MIN(event_timestamp) AS session_start, MAX(event_timestamp) AS session_end,
+       COUNT(*) AS events, COUNT(DISTINCT media_id) AS media,
+       COUNT(*) FILTER (WHERE watched_percent > 0.01) AS plays
+FROM marked GROUP BY visitor_id, session
+"""
+
+
+
+VISITOR_COUNTRY_HISTORY_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+ordered AS (
+  SELECT visitor_id, country, ip_address, event_timestamp,
+         LAG(country) OVER w AS prev_country, LAG(ip_address) OVER w AS prev_ip,
+         row_number() OVER w AS pos
+  FROM events WHERE visitor_id IS NOT NULL
+  WINDOW w AS (PARTITION BY visitor_id ORDER BY event_timestamp, event_key NULLS FIRST,
+               country NULLS FIRST, ip_address NULLS FIRST)
+),
+starts AS (
+  SELECT * FROM ordered
+  WHERE pos = 1 OR prev_country IS DISTINCT FROM country OR prev_ip IS DISTINCT FROM ip_address
+)
+SELECT visitor_id, country, ip_address, event_timestamp AS valid_from,
+       LEAD(event_timestamp) OVER (PARTITION BY visitor_id ORDER BY pos) AS valid_to,
+       LEAD(event_timestamp) OVER (PARTITION BY visitor_id ORDER BY pos) IS NULL AS is_current
+FROM starts
+"""
+
+
+
+ROLLING_7DAY_ENGAGEMENT_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+spans AS (SELECT media_id, MIN(event_date) AS lo, MAX(event_date) AS hi FROM events GROUP BY ALL),
+calendar AS (
+  SELECT media_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS event_date
+  FROM spans
+),
+per AS (
+  SELECT c.media_id, c.event_date, COUNT(DISTINCT e.visitor_id) AS loaders_7d,
+         COUNT(DISTINCT e.visitor_id) FILTER (WHERE e.watched_percent > 0.01) AS viewers_7d
+  FROM calendar c LEFT JOIN events e
+    ON e.media_id = c.media_id AND e.event_date BETWEEN c.event_date - 6 AND c.event_date
+  GROUP BY ALL
+)
+SELECT media_id, event_date, loaders_7d, viewers_7d FROM per
+"""
+
+
+
+PLAY_RATE_ANOMALIES_SQL = "WITH " + CURATED_EVENTS_CTE + "," + MEDIA_DAILY_CTE + r""",
+stats AS (
+  SELECT event_date, media_id, play_rate,
+         COUNT(play_rate) OVER w AS n, AVG(play_rate) OVER w AS baseline_mean,
+         STDDEV_POP(play_rate) OVER w AS baseline_sd
+  FROM v1 WHERE play_rate IS NOT NULL
+  WINDOW w AS (PARTITION BY media_id ORDER BY event_date
+               RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT event_date, media_id, play_rate, baseline_mean, baseline_sd,
+       (play_rate - baseline_mean) / baseline_sd AS z
+FROM stats
+WHERE n >= 7 AND baseline_sd > 0 AND abs((play_rate - baseline_mean) / baseline_sd) > 3
+"""
+
+
+
+VISITOR_DAILY_CTE = r""",
+vplays AS (
+  SELECT event_date, media_id, visitor_id, COUNT(DISTINCT event_key) AS unique_plays
+  FROM events WHERE watched_percent > 0.01 GROUP BY ALL
+),
+vloads AS (
+  SELECT event_date, media_id, visitor_id, COUNT(DISTINCT event_key) AS unique_loads
+  FROM events GROUP BY ALL
+),
+vwatch AS (
+  SELECT event_date, media_id, visitor_id, SUM(w) AS watch_time FROM (
+    SELECT DISTINCT event_key, event_date, media_id, visitor_id,
+      ROUND(CAST(watched_percent AS DECIMAL(20,8)) * CAST(duration AS DECIMAL(20,8)), 3) AS w
+    FROM events INNER JOIN media USING (media_id)
+    WHERE watched_percent > 0.01 AND duration IS NOT NULL) GROUP BY ALL
+),
+v2 AS (
+  SELECT event_date, media_id, visitor_id, COALESCE(unique_plays, 0) AS unique_plays,
+         unique_loads, COALESCE(watch_time, 0) AS watch_time
+  FROM vloads LEFT JOIN vplays USING (event_date, media_id, visitor_id)
+  LEFT JOIN vwatch USING (event_date, media_id, visitor_id)
+)"""
+
+
+
+MEDIA_DAILY_WATCH_TIME_SQL = ("WITH " + CURATED_EVENTS_CTE + "," + MEDIA_CTE
+                              + VISITOR_DAILY_CTE + r"""
+SELECT event_date, media_id, CAST(ms AS DOUBLE) / 1000 AS watch_time, viewers,
+       CASE WHEN viewers > 0 THEN CAST((2 * ms + viewers) // (2 * viewers) AS DOUBLE) / 1000
+       END AS avg_watch_per_viewer
+FROM (
+  SELECT event_date, media_id, CAST(SUM(watch_time) * 1000 AS BIGINT) AS ms,
+         COUNT(*) FILTER (WHERE visitor_id IS NOT NULL AND unique_plays > 0) AS viewers
+  FROM v2 GROUP BY event_date, media_id)
+""")
+
+
+
+WATCH_TIME_BY_COUNTRY_SQL = ("WITH " + CURATED_EVENTS_CTE + "," + MEDIA_CTE + VISITOR_DAILY_CTE
+                             + LATEST_COUNTRY_CTE + r""",
+per AS (
+  SELECT l.country, SUM(v2.watch_time) AS watch_time,
+         COUNT(DISTINCT v2.visitor_id) FILTER (WHERE v2.unique_plays > 0) AS viewers
+  FROM v2 JOIN latest l USING (visitor_id) WHERE v2.visitor_id IS NOT NULL GROUP BY ALL
+)
+SELECT country, CAST(watch_time AS DOUBLE) AS watch_time, viewers,
+       CASE WHEN SUM(ms) OVER () > 0
+            THEN CAST((20000 * ms + SUM(ms) OVER ()) // (2 * SUM(ms) OVER ()) AS DOUBLE) / 100
+       END AS share
+FROM (SELECT *, CAST(watch_time * 1000 AS BIGINT) AS ms FROM per)
+""")
+
+
+
+MEDIA_LIFETIME_SUMMARY_SQL = ("WITH " + CURATED_EVENTS_CTE + "," + MEDIA_CTE + VISITOR_DAILY_CTE
+                              + r""",
+base AS (
+  SELECT media_id, MIN(event_date) AS first_date, MAX(event_date) AS last_date,
+         COUNT(DISTINCT event_date) AS active_days, COUNT(DISTINCT visitor_id) AS loaders,
+         COUNT(DISTINCT visitor_id) FILTER (WHERE watched_percent > 0.01) AS viewers,
+         COUNT(DISTINCT event_key) FILTER (WHERE watched_percent > 0.01) AS play_keys
+  FROM events GROUP BY media_id
+),
+w AS (SELECT media_id, SUM(watch_time) AS watch_time FROM v2 GROUP BY media_id)
+SELECT b.*, CAST(COALESCE(w.watch_time, 0) AS DOUBLE) AS watch_time
+FROM base b LEFT JOIN w USING (media_id)
+""")
+
+
+
+MEDIA_COVERAGE_SQL = "WITH " + CURATED_EVENTS_CTE + "," + MEDIA_CTE + r""",
+counts AS (SELECT media_id, COUNT(*) AS events FROM events GROUP BY ALL)
+SELECT COALESCE(c.media_id, m.media_id) AS media_id, COALESCE(c.events, 0) AS events,
+       m.media_id IS NOT NULL AS in_media,
+       CASE WHEN m.media_id IS NULL THEN 'orphan'
+            WHEN COALESCE(c.events, 0) = 0 THEN 'unused' ELSE 'ok' END AS status
+FROM counts c FULL JOIN media m ON c.media_id = m.media_id
+"""

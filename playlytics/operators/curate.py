@@ -89,3 +89,87 @@ def event_date_rules(raw: DataFrame) -> DataFrame:
         udate.alias("utc_date"),
         (F.col("event_date") == udate).alias("agree"),
     )
+
+
+# --- DuckDB statement of the same result -----------------------------------------
+# An independent check for the tests: plain SQL over the input tables registered as
+# views under their own names. Timestamps come back as UTC wall-clock values.
+
+
+# Raw lines with a valid time, parsed to an instant; text without a zone is UTC.
+PARSED_RAW_EVENTS_CTE = r"""
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(event_timestamp,
+              '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+         THEN try_cast(CASE WHEN regexp_matches(event_timestamp, '(Z|[+-]\d{2}:\d{2})$')
+                            THEN event_timestamp ELSE event_timestamp || 'Z' END
+                       AS TIMESTAMPTZ)
+    END AS ts
+  FROM raw_events
+)"""
+
+
+
+# Curated events: four-key duplicates removed, survivor by fraction, IP, country.
+CURATED_EVENTS_CTE = PARSED_RAW_EVENTS_CTE + r""",
+ranked AS (
+  SELECT media_id, visitor_id, event_key, watched_percent,
+         timezone('UTC', ts) AS event_timestamp, ip_address, country,
+         CAST(timezone('UTC', ts) AS DATE) AS event_date,
+         row_number() OVER (PARTITION BY media_id, visitor_id, event_key, ts
+                            ORDER BY watched_percent DESC NULLS LAST,
+                                     ip_address DESC NULLS LAST,
+                                     country DESC NULLS LAST) AS rn
+  FROM parsed WHERE ts IS NOT NULL
+),
+events AS (
+  SELECT media_id, visitor_id, event_key, watched_percent, event_timestamp,
+         ip_address, country, event_date
+  FROM ranked WHERE rn = 1
+)"""
+
+
+
+EVENTS_BACKFILL_SQL = "WITH " + CURATED_EVENTS_CTE + "\nSELECT * FROM events"
+
+
+
+TIMESTAMP_REJECTS_SQL = "WITH " + PARSED_RAW_EVENTS_CTE + r"""
+SELECT media_id, visitor_id, ip_address, country, event_key, watched_percent,
+       event_timestamp, event_date,
+       CASE WHEN event_timestamp IS NULL THEN 'null'
+            WHEN regexp_full_match(event_timestamp, '\s*') THEN 'empty'
+            ELSE 'unparseable' END AS reason
+FROM parsed WHERE ts IS NULL
+"""
+
+
+
+EVENTS_DEDUP_VISIT_KEY_SQL = "WITH " + PARSED_RAW_EVENTS_CTE + r""",
+ranked AS (
+  SELECT media_id, visitor_id, event_key, watched_percent,
+         timezone('UTC', ts) AS event_timestamp, ip_address, country,
+         CAST(timezone('UTC', ts) AS DATE) AS event_date,
+         row_number() OVER (PARTITION BY visitor_id, media_id, ts
+                            ORDER BY watched_percent DESC NULLS LAST,
+                                     event_key DESC NULLS LAST,
+                                     ip_address DESC NULLS LAST,
+                                     country DESC NULLS LAST) AS rn
+  FROM parsed WHERE ts IS NOT NULL
+)
+SELECT media_id, visitor_id, event_key, watched_percent, event_timestamp, ip_address,
+       country, event_date
+FROM ranked WHERE rn = 1
+"""
+
+
+
+EVENT_DATE_RULES_SQL = "WITH " + PARSED_RAW_EVENTS_CTE + r"""
+SELECT event_key, event_timestamp, event_date,
+       CASE WHEN ts IS NOT NULL THEN CAST(substr(event_timestamp, 1, 10) AS DATE) END
+         AS offset_date,
+       CAST(timezone('UTC', ts) AS DATE) AS utc_date,
+       event_date = CAST(timezone('UTC', ts) AS DATE) AS agree
+FROM parsed
+"""

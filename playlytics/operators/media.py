@@ -154,3 +154,106 @@ def media_curate(records: DataFrame) -> DataFrame:
         parse_offset_time("created_at").alias("created_at"),
         parse_offset_time("updated_at").alias("updated_at"),
     ).select(MEDIA_INFO_COLUMNS)
+
+
+# --- DuckDB statement of the same result -----------------------------------------
+# An independent check for the tests: plain SQL over the input tables registered as
+# views under their own names. Timestamps come back as UTC wall-clock values.
+
+
+MEDIA_DOC_FLATTEN_SQL = r"""
+SELECT f.media_id, timezone('UTC', f.fetched_at) AS fetched_at, f.id,
+       COALESCE(f.name, '') AS name,
+       COALESCE(regexp_replace(f.assets[1].url, '\.bin$', '.mp4'), '') AS url,
+       COALESCE(c.channel, 'Unknown') AS channel,
+       f.duration,
+       COALESCE(f.created, '') AS created_at,
+       COALESCE(f.updated, '') AS updated_at
+FROM media_fetches f LEFT JOIN channel_map c USING (media_id)
+WHERE f.http_status = 200
+"""
+
+
+
+# Stored media after replaying every ingest run one step at a time (recursive), then
+# curated: the media dimension ``media`` with parsed version times.
+MEDIA_CTE = r"""
+docs AS (
+  SELECT f.media_id, f.fetched_at, f.id, COALESCE(f.name, '') AS name,
+         COALESCE(regexp_replace(f.assets[1].url, '\.bin$', '.mp4'), '') AS url,
+         COALESCE(c.channel, 'Unknown') AS channel, f.duration,
+         COALESCE(f.created, '') AS created_at, COALESCE(f.updated, '') AS updated_at
+  FROM media_fetches f LEFT JOIN channel_map c USING (media_id)
+  WHERE f.http_status = 200
+),
+numbered AS (
+  SELECT *, SUM(CASE WHEN attempt = 1 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY media_id ORDER BY fetched_at
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no
+  FROM media_fetches
+),
+runs AS (
+  SELECT media_id, run_no, MIN(fetched_at) AS started,
+         MAX(CASE WHEN http_status = 200 THEN fetched_at END) AS ok_at
+  FROM numbered GROUP BY media_id, run_no
+),
+incoming AS (
+  SELECT d.*, row_number() OVER (PARTITION BY d.media_id ORDER BY r.started) AS seq
+  FROM runs r JOIN docs d ON d.media_id = r.media_id AND d.fetched_at = r.ok_at
+),
+all_media AS (SELECT media_id FROM media_stored UNION SELECT media_id FROM incoming),
+fold AS (
+  WITH RECURSIVE step(media_id, seq, present, id, name, url, channel, duration,
+                      created_at, updated_at) AS (
+    SELECT a.media_id, 0, s.media_id IS NOT NULL, s.id, s.name, s.url, s.channel,
+           s.duration, s.created_at, s.updated_at
+    FROM all_media a LEFT JOIN media_stored s USING (media_id)
+    UNION ALL
+    SELECT p.media_id, p.seq + 1, TRUE,
+           CASE WHEN r.take THEN r.id ELSE p.id END,
+           CASE WHEN r.take THEN r.name ELSE p.name END,
+           CASE WHEN r.take THEN r.url ELSE p.url END,
+           CASE WHEN r.take THEN r.channel ELSE p.channel END,
+           CASE WHEN r.take THEN r.duration ELSE p.duration END,
+           CASE WHEN r.take THEN r.created_at ELSE p.created_at END,
+           CASE WHEN r.take THEN r.updated_at ELSE p.updated_at END
+    FROM step p
+    JOIN LATERAL (
+      SELECT i.*,
+        (NOT p.present
+         OR NOT regexp_full_match(COALESCE(i.updated_at, ''),
+              '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+         OR NOT regexp_full_match(COALESCE(p.updated_at, ''),
+              '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+         OR try_cast(i.updated_at AS TIMESTAMPTZ) IS NULL
+         OR try_cast(p.updated_at AS TIMESTAMPTZ) IS NULL
+         OR try_cast(i.updated_at AS TIMESTAMPTZ) > try_cast(p.updated_at AS TIMESTAMPTZ))
+        AS take
+      FROM incoming i WHERE i.media_id = p.media_id AND i.seq = p.seq + 1
+    ) r ON TRUE
+  )
+  SELECT * FROM step
+),
+stored AS (
+  SELECT media_id, id, name, url, channel, duration, created_at, updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY media_id ORDER BY seq DESC) AS rn FROM fold)
+  WHERE rn = 1 AND present
+),
+media AS (
+  SELECT media_id, name, url, channel, duration,
+    CASE WHEN regexp_full_match(created_at,
+              '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+         THEN timezone('UTC', try_cast(created_at AS TIMESTAMPTZ)) END AS created_at,
+    CASE WHEN regexp_full_match(updated_at,
+              '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+         THEN timezone('UTC', try_cast(updated_at AS TIMESTAMPTZ)) END AS updated_at
+  FROM stored
+)"""
+
+
+
+MEDIA_INGEST_SQL = "WITH " + MEDIA_CTE + "\nSELECT * FROM stored"
+
+
+
+MEDIA_CURATE_SQL = "WITH " + MEDIA_CTE + "\nSELECT * FROM media"

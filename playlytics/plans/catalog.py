@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from playlytics.operators.curate import EVENTS_BACKFILL_SQL
+from playlytics.operators.engagement import MEDIA_ENGAGEMENT_DAILY_SQL, VISITOR_ENGAGEMENT_DAILY_SQL, VISITOR_INFO_SQL
+from playlytics.operators.media import MEDIA_CURATE_SQL
 
 EVENTS_DDL = ("media_id STRING, visitor_id STRING, event_key STRING, watched_percent DOUBLE, "
               "event_timestamp TIMESTAMP, ip_address STRING, country STRING, event_date DATE")
@@ -132,3 +135,20 @@ def publish(spark: SparkSession, namespace: str, events_path: str,
                            T.StructField("object_type", T.StringType()),
                            T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)
+
+
+# --- DuckDB statement of the same result -----------------------------------------
+# An independent check for the tests: plain SQL over the input tables registered as
+# views under their own names. Timestamps come back as UTC wall-clock values.
+
+
+CATALOG_PUBLISH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS object_name, '{kind}' AS object_type, "
+    f"CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, kind, sql in [
+        ("events", "table", EVENTS_BACKFILL_SQL),
+        ("media_info", "table", MEDIA_CURATE_SQL),
+        ("fact_media_engagement_daily", "view", MEDIA_ENGAGEMENT_DAILY_SQL),
+        ("fact_visitor_engagement_daily", "view", VISITOR_ENGAGEMENT_DAILY_SQL),
+        ("visitor_info", "view", VISITOR_INFO_SQL),
+    ])

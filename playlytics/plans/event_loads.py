@@ -28,6 +28,7 @@ from playlytics.operators.curate import curate_events, timestamp_rejects
 from playlytics.plans import lake as lk
 from playlytics.plans.catalog import register_event_partitions
 from playlytics.sources.event_pages import counted_pages, page_objects, request_audit
+from playlytics.sources.event_pages import COUNTED_PAGES_CTE
 
 
 class IncompleteRequests(RuntimeError):
@@ -217,3 +218,24 @@ def catchup(spark: SparkSession, pages: DataFrame, lake: lk.Lake, first_day: dt.
         report.append((day, outcome, int(rows)))
         day += dt.timedelta(days=1)
     return spark.createDataFrame(report, LOAD_LOG_SCHEMA)
+
+
+# --- DuckDB statement of the same result -----------------------------------------
+# An independent check for the tests: plain SQL over the input tables registered as
+# views under their own names. Timestamps come back as UTC wall-clock values.
+
+
+EVENTS_BULK_LOAD_SQL = "WITH " + COUNTED_PAGES_CTE + r""",
+flat AS (
+  SELECT media_id, o.visitor_key AS visitor_id, o.ip AS ip_address, o.country AS country,
+         o.event_key AS event_key, o.percent_viewed AS watched_percent,
+         o.received_at AS event_timestamp
+  FROM (SELECT media_id, unnest(arr) AS o FROM objects WHERE start_date IS NULL)
+)
+SELECT *, CAST(substr(event_timestamp, 1, 10) AS DATE) AS event_date FROM flat
+WHERE regexp_full_match(event_timestamp,
+        '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+  AND try_cast(CASE WHEN regexp_matches(event_timestamp, '(Z|[+-]\d{2}:\d{2})$')
+                    THEN event_timestamp ELSE event_timestamp || 'Z' END AS TIMESTAMPTZ)
+      IS NOT NULL
+"""

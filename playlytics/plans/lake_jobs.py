@@ -19,6 +19,7 @@ from playlytics.plans import lake as lk
 from playlytics.session import use_utc, work_root
 from playlytics.sources import tables
 from playlytics.sources.event_pages import request_audit
+from playlytics.operators.curate import CURATED_EVENTS_CTE
 
 NAMESPACE = "media_analytics"
 
@@ -185,3 +186,15 @@ def engagement_incremental_refresh(spark: SparkSession, tables_dir: str,
     result = event_loads.daily_load(spark, pages, lake, run_date)
     refresh.refresh_engagement_dates(spark, lake, media, result.rewritten_dates)
     return refresh.read_media_daily(spark, lake)
+
+
+# --- DuckDB statement of the same result -----------------------------------------
+# An independent check for the tests: plain SQL over the input tables registered as
+# views under their own names. Timestamps come back as UTC wall-clock values.
+
+
+PARTITION_MANIFEST_SQL = "WITH " + CURATED_EVENTS_CTE + r"""
+SELECT event_date, COUNT(*) AS events, MIN(event_timestamp) AS first_event,
+       MAX(event_timestamp) AS last_event
+FROM events GROUP BY event_date
+"""

@@ -75,3 +75,58 @@ def request_audit(pages: DataFrame) -> DataFrame:
                       events.cast("long").alias("events"),
                       complete.alias("complete"),
                       pages_needed.cast("long").alias("pages_needed"))
+
+
+# --- DuckDB statement of the same result -----------------------------------------
+# An independent check for the tests: plain SQL over the input tables registered as
+# views under their own names. Timestamps come back as UTC wall-clock values.
+
+
+COUNTED_PAGES_CTE = r"""
+counted AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY media_id, start_date, page
+                                 ORDER BY fetched_at DESC) AS rn
+    FROM event_pages WHERE http_status = 200) WHERE rn = 1
+),
+objects AS (
+  SELECT media_id, start_date, page, per_page,
+         json_transform(body, '[{"event_key":"VARCHAR","visitor_key":"VARCHAR","ip":"VARCHAR",
+           "country":"VARCHAR","percent_viewed":"DOUBLE","received_at":"VARCHAR"}]') AS arr
+  FROM counted
+)"""
+
+
+
+EVENT_PAGE_FLATTEN_SQL = "WITH " + COUNTED_PAGES_CTE + r"""
+SELECT media_id, start_date, page, o.visitor_key AS visitor_id, o.ip AS ip_address,
+       o.country AS country, o.event_key AS event_key, o.percent_viewed AS watched_percent,
+       o.received_at AS event_timestamp
+FROM (SELECT media_id, start_date, page, unnest(arr) AS o FROM objects)
+"""
+
+
+
+EVENT_PAGE_REQUEST_AUDIT_SQL = "WITH " + COUNTED_PAGES_CTE + r""",
+attempts AS (
+  SELECT media_id, start_date, COUNT(*) AS attempts, MAX(per_page) AS per_page_any
+  FROM event_pages GROUP BY ALL
+),
+pages AS (
+  SELECT media_id, start_date, page, per_page, COALESCE(len(arr), 0) AS n FROM objects
+),
+req AS (
+  SELECT media_id, start_date, COUNT(*) AS pages_ok, SUM(n) AS events, MAX(page) AS last_page,
+         MIN(page) AS first_page, arg_max(n, page) AS last_n, arg_max(per_page, page) AS last_pp
+  FROM pages GROUP BY ALL
+)
+SELECT a.media_id, a.start_date, a.attempts, COALESCE(r.pages_ok, 0) AS pages_ok,
+       CAST(COALESCE(r.events, 0) AS BIGINT) AS events,
+       COALESCE(r.first_page = 1 AND r.pages_ok = r.last_page AND r.last_n < r.last_pp, FALSE)
+         AS complete,
+       CASE WHEN COALESCE(r.first_page = 1 AND r.pages_ok = r.last_page
+                          AND r.last_n < r.last_pp, FALSE)
+            THEN CAST(r.events // r.last_pp + 1 AS BIGINT) END AS pages_needed
+FROM attempts a LEFT JOIN req r
+  ON a.media_id = r.media_id AND a.start_date IS NOT DISTINCT FROM r.start_date
+"""

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from playlytics.operators import reference_sql as ref
+from playlytics.operators.curate import CURATED_EVENTS_CTE
 from playlytics.plans import jobs
 from tests.compare import duckdb_rows
 
@@ -15,7 +15,7 @@ from tests.compare import duckdb_rows
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_identity_clusters_match_union_find(spark, request, which):
     tables_dir = request.getfixturevalue(which)
-    _, rows = duckdb_rows(tables_dir, "WITH " + ref.CURATED_EVENTS_CTE + """
+    _, rows = duckdb_rows(tables_dir, "WITH " + CURATED_EVENTS_CTE + """
         SELECT DISTINCT visitor_id, ip_address FROM events WHERE visitor_id IS NOT NULL""")
     parent = {}
 
@@ -49,7 +49,7 @@ def test_identity_clusters_match_union_find(spark, request, which):
 @pytest.mark.parametrize("which", ["small_dir", "mid_dir"])
 def test_coview_rank_matches_dense_pagerank(spark, request, which):
     tables_dir = request.getfixturevalue(which)
-    _, rows = duckdb_rows(tables_dir, "WITH " + ref.CURATED_EVENTS_CTE + """
+    _, rows = duckdb_rows(tables_dir, "WITH " + CURATED_EVENTS_CTE + """
         SELECT DISTINCT visitor_id, media_id FROM events
         WHERE visitor_id IS NOT NULL AND watched_percent > 0.01""")
     media = sorted({m for _, m in rows})

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlytics.operators import engagement
-from playlytics.operators import reference_sql as ref
+from playlytics.operators.media import MEDIA_INGEST_SQL
+from playlytics.plans.event_loads import EVENTS_BULK_LOAD_SQL
 from playlytics.operators.curate import curate_events
 from playlytics.plans import catalog, erasure, event_loads, jobs, lake_jobs, refresh
 from playlytics.plans import lake as lk
@@ -29,10 +30,10 @@ def _local_path(path: str) -> str:
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_bulk_load_matches_reference_sql(spark, request, which):
+def test_bulk_load_matches_duckdb_statement(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(lake_jobs.events_bulk_load(spark, tables_dir), tables_dir,
-                     ref.EVENTS_BULK_LOAD_SQL)
+                     EVENTS_BULK_LOAD_SQL)
 
 
 def test_bulk_load_fails_without_writing_when_a_request_is_incomplete(spark):
@@ -171,4 +172,4 @@ def test_media_ingest_leaves_unchanged_media_files_alone(spark, small_dir):
         media_id = p.split("media_id=")[1].split("/")[0]
         if media_id not in changed:
             assert after.get(p) == t
-    assert_same_rows(media_loads.read_store(spark, lake), small_dir, ref.MEDIA_INGEST_SQL)
+    assert_same_rows(media_loads.read_store(spark, lake), small_dir, MEDIA_INGEST_SQL)

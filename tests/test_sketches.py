@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from playlytics.operators import reference_sql as ref
+from playlytics.operators.analytics import LATEST_COUNTRY_CTE
+from playlytics.operators.curate import CURATED_EVENTS_CTE
+from playlytics.operators.engagement import MEDIA_ENGAGEMENT_DAILY_SQL
+from playlytics.operators.media import MEDIA_CTE
+from playlytics.operators.reports import TOP_COUNTRIES_BY_VIEWERS_SQL
 from playlytics.plans import jobs
 from tests.compare import duckdb_rows
 
@@ -18,7 +22,7 @@ def _within(approx, exact, rel=0.05, small=2, small_below=40):
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
 def test_approx_daily_viewers(spark, request, which):
     tables_dir = request.getfixturevalue(which)
-    _, exact = duckdb_rows(tables_dir, ref.MEDIA_ENGAGEMENT_DAILY_SQL)
+    _, exact = duckdb_rows(tables_dir, MEDIA_ENGAGEMENT_DAILY_SQL)
     truth = {(r[0], r[1]): (r[3], r[2] or 0) for r in exact}
     got = jobs.approx_daily_viewers(spark, tables_dir).collect()
     assert len(got) == len(truth)
@@ -30,7 +34,7 @@ def test_approx_daily_viewers(spark, request, which):
 @pytest.mark.parametrize("which", ["mid_dir"])
 def test_approx_monthly_viewers_by_country(spark, request, which):
     tables_dir = request.getfixturevalue(which)
-    sql = ("WITH " + ref.CURATED_EVENTS_CTE + ref._LATEST_COUNTRY_CTE + """
+    sql = ("WITH " + CURATED_EVENTS_CTE + LATEST_COUNTRY_CTE + """
         SELECT strftime(e.event_date, '%Y-%m') AS ym, l.country, COUNT(DISTINCT e.visitor_id)
         FROM events e JOIN latest l USING (visitor_id)
         WHERE e.visitor_id IS NOT NULL AND e.watched_percent > 0.01 GROUP BY ALL""")
@@ -43,7 +47,7 @@ def test_approx_monthly_viewers_by_country(spark, request, which):
 
 
 def test_watch_time_quantiles_between_neighbour_ranks(spark, mid_dir):
-    sql = ("WITH " + ref.CURATED_EVENTS_CTE + "," + ref.MEDIA_CTE + """,
+    sql = ("WITH " + CURATED_EVENTS_CTE + "," + MEDIA_CTE + """,
         views AS (SELECT media_id, event_key, MAX(watched_percent) AS reach FROM events
                   WHERE event_key IS NOT NULL AND watched_percent IS NOT NULL GROUP BY ALL)
         SELECT media_id, list(reach * duration ORDER BY reach * duration)
@@ -62,7 +66,7 @@ def test_watch_time_quantiles_between_neighbour_ranks(spark, mid_dir):
 
 
 def test_approx_top_visitors_finds_heavy_hitters(spark, mid_dir):
-    sql = "WITH " + ref.CURATED_EVENTS_CTE + """
+    sql = "WITH " + CURATED_EVENTS_CTE + """
         SELECT visitor_id, COUNT(*) FROM events WHERE visitor_id IS NOT NULL GROUP BY ALL"""
     _, exact = duckdb_rows(mid_dir, sql)
     counts = dict(exact)
@@ -77,7 +81,7 @@ def test_approx_top_visitors_finds_heavy_hitters(spark, mid_dir):
 
 
 def test_approx_top_countries_close_to_exact(spark, mid_dir):
-    cols, exact = duckdb_rows(mid_dir, ref.TOP_COUNTRIES_BY_VIEWERS_SQL.replace("LIMIT 5", ""))
+    cols, exact = duckdb_rows(mid_dir, TOP_COUNTRIES_BY_VIEWERS_SQL.replace("LIMIT 5", ""))
     truth = {r[0]: (r[1], r[2]) for r in exact}
     got = jobs.approx_top_countries(spark, mid_dir).collect()
     assert len(got) == min(5, len(truth))
