@@ -152,7 +152,8 @@ def landing_counts(raw: DataFrame) -> DataFrame:
 
 def write_landings(raw: DataFrame, lake: Lake) -> None:
     """Replace the index rows of the landed days present in ``raw``."""
-    (_writer(landing_counts(raw).coalesce(1), "overwrite", dynamic=True)
+    # One file per landed day; the counting itself stays spread over many tasks.
+    (_writer(landing_counts(raw).repartition("event_date"), "overwrite", dynamic=True)
      .partitionBy("event_date").parquet(lake.landings))
 
 

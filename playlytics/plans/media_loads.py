@@ -53,6 +53,6 @@ def ingest(spark: SparkSession, fetches: DataFrame, channels: DataFrame, lake: l
 
 def curate(spark: SparkSession, lake: lk.Lake) -> DataFrame:
     """Rebuild the curated media dimension from the store; returns it as written."""
-    media_ops.media_curate(read_store(spark, lake)).coalesce(1).write.mode("overwrite") \
+    media_ops.media_curate(read_store(spark, lake)).write.mode("overwrite") \
         .parquet(lake.media_info)
     return spark.read.parquet(lake.media_info).select(schemas.MEDIA_INFO_COLUMNS)

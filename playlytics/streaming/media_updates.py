@@ -10,10 +10,10 @@ applies a run twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playlytics import schemas
 from playlytics.operators import media as media_ops
+from playlytics.operators.joins import join_dimension
 from playlytics.plans import lake as lk
 from playlytics.plans import media_loads
 
@@ -39,11 +39,11 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, channels:
     touched = lk.stage(spark, batch.select("media_id").distinct(), lake, "media_touched")
     if touched.limit(1).count() == 0:
         return
-    log = (spark.read.schema(schemas.MEDIA_FETCHES).parquet(log_path(lake))
-           .dropDuplicates(["media_id", "fetched_at"])
-           .join(F.broadcast(touched), "media_id", "left_semi"))
-    initial = (spark.read.parquet(initial_path(lake))
-               .join(F.broadcast(touched), "media_id", "left_semi"))
+    # Only the touched media's attempts are replayed; copies of an attempt count once.
+    log = join_dimension(spark.read.schema(schemas.MEDIA_FETCHES).parquet(log_path(lake)),
+                         touched, "media_id", "left_semi").dropDuplicates(["media_id", "fetched_at"])
+    initial = join_dimension(spark.read.parquet(initial_path(lake)), touched, "media_id",
+                             "left_semi")
     changed = media_ops.changed_media(initial, log, channels)
     staged = lk.stage(spark, changed, lake, "media_changed")
     if staged.limit(1).count() > 0:
