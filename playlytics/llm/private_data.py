@@ -113,10 +113,11 @@ def _classifier(voted: DataFrame) -> tuple[float, list[float]]:
     for row in cast:
         patterns[tuple(row["votes"])] = patterns.get(tuple(row["votes"]), 0.0) + row["count"]
     likely = label_reliability(patterns)
-    rows = [([float(v) for v in row["votes"]] + [float(row["form"])], label, weight * row["count"])
+    rows = [F.struct(F.array(*[F.lit(float(v)) for v in (*row["votes"], row["form"])]).alias("x"),
+                     F.lit(label).alias("label"), F.lit(float(weight * row["count"])).alias("weight"))
             for row in cast for label, weight in ((1.0, likely[tuple(row["votes"])]),
                                                   (0.0, 1 - likely[tuple(row["votes"])]))]
-    examples = voted.sparkSession.createDataFrame(rows, "x array<double>, label double, weight double")
+    examples = voted.sparkSession.range(1).select(F.inline(F.array(*rows)))
     model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=50).fit(
         examples.select(array_to_vector("x").alias("features"), "label", "weight"))
     return float(model.intercept), [float(w) for w in model.coefficients]

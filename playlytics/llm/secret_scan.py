@@ -38,7 +38,7 @@ def _stored(spark: SparkSession, ledger: str) -> DataFrame:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+        return spark.range(0).select(F.from_json(F.lit("{}"), LEDGER_SCHEMA).alias("row")).select("row.*")
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
 
