@@ -21,11 +21,13 @@ def ratio_half_up(numerator, denominator, places: int, scale: int = 1) -> Column
     Both inputs are non-negative counts. The result is NULL when either is NULL or the
     denominator is 0.
     """
-    n = _col(numerator).cast("long")
-    d = _col(denominator).cast("long")
+    n = _col(numerator).cast("decimal(19,0)")
+    d = _col(denominator).cast("decimal(19,0)")
     unit = 10 ** places
-    scaled = int_div(F.lit(2 * scale * unit) * n + d, F.lit(2) * d)
-    return F.when(d > 0, (scaled.cast("decimal(38,0)") / F.lit(unit)).cast("double"))
+    # Decimals throughout: sums of watch time times the unit pass the range of longs.
+    twice = (n * F.lit(2 * scale * unit).cast("decimal(12,0)")).cast("decimal(38,0)") + d
+    whole = (twice - twice % (d * 2)) / (d * 2).cast("decimal(20,0)")
+    return F.when(d > 0, (whole.cast("decimal(38,0)") / F.lit(unit)).cast("double"))
 
 
 def int_div(n, d) -> Column:

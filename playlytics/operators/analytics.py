@@ -552,7 +552,7 @@ TOP_MEDIA_BY_MONTHLY_PLAYS_SQL = "WITH " + CURATED_EVENTS_CTE + "," + MEDIA_DAIL
 monthly AS (
   SELECT strftime(event_date, '%Y-%m') AS year_month, media_id,
          SUM(COALESCE(unique_plays, 0)) AS plays
-  FROM v1 GROUP BY ALL
+  FROM media_days GROUP BY ALL
 ),
 top_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY plays DESC, media_id) AS rank
@@ -747,7 +747,7 @@ stats AS (
   SELECT event_date, media_id, play_rate,
          COUNT(play_rate) OVER w AS n, AVG(play_rate) OVER w AS baseline_mean,
          STDDEV_POP(play_rate) OVER w AS baseline_sd
-  FROM v1 WHERE play_rate IS NOT NULL
+  FROM media_days WHERE play_rate IS NOT NULL
   WINDOW w AS (PARTITION BY media_id ORDER BY event_date
                RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
 )

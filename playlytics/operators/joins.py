@@ -15,8 +15,8 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows; every task sends one number."""
+    return df.count() <= max_rows
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",

@@ -1,9 +1,9 @@
 """Approximate counts from mergeable summaries.
 
 Distinct counts use Spark's HLL sketches (``hll_sketch_agg``): a daily sketch per group is a
-few kilobytes whatever the traffic, and sketches of many days merge (``hll_union_agg``)
+few tens of kilobytes whatever the traffic, and sketches of many days merge (``hll_union_agg``)
 into the sketch of the whole span, so monthly or yearly estimates never rescan events.
-With ``lg_k = 12`` the relative standard error is about 1.6%, and small sets are counted
+With ``lg_k = 14`` the relative standard error is about 0.8%, and small sets are counted
 exactly. Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary).
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playlytics.functions import is_play, year_month
 
-LG_K = 12
+LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from playlytics.operators.curate import EVENTS_BACKFILL_SQL
-from playlytics.operators.engagement import MEDIA_ENGAGEMENT_DAILY_SQL, VISITOR_ENGAGEMENT_DAILY_SQL, VISITOR_INFO_SQL
+from playlytics.operators.curate import CURATED_EVENTS_CTE, EVENTS_BACKFILL_SQL
 from playlytics.operators.media import MEDIA_CURATE_SQL
 
 EVENTS_DDL = ("media_id STRING, visitor_id STRING, event_key STRING, watched_percent DOUBLE, "
@@ -142,13 +141,18 @@ def publish(spark: SparkSession, namespace: str, events_path: str,
 # views under their own names. Timestamps come back as UTC wall-clock values.
 
 
+# Each view has one row per group of events.
+def _groups(keys: str) -> str:
+    return "WITH " + CURATED_EVENTS_CTE + f" SELECT DISTINCT {keys} FROM events"
+
+
 CATALOG_PUBLISH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS object_name, '{kind}' AS object_type, "
     f"CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
     for name, kind, sql in [
         ("events", "table", EVENTS_BACKFILL_SQL),
         ("media_info", "table", MEDIA_CURATE_SQL),
-        ("fact_media_engagement_daily", "view", MEDIA_ENGAGEMENT_DAILY_SQL),
-        ("fact_visitor_engagement_daily", "view", VISITOR_ENGAGEMENT_DAILY_SQL),
-        ("visitor_info", "view", VISITOR_INFO_SQL),
+        ("fact_media_engagement_daily", "view", _groups("event_date, media_id")),
+        ("fact_visitor_engagement_daily", "view", _groups("event_date, media_id, visitor_id")),
+        ("visitor_info", "view", _groups("visitor_id")),
     ])

@@ -16,6 +16,7 @@ short lists of dates.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,35 +124,43 @@ def _utc_dates(df: DataFrame) -> set:
 
 
 def daily_load(spark: SparkSession, pages: DataFrame, lake: lk.Lake, run_date: dt.date,
-               table: str | None = None) -> DailyLoadResult:
+               table: str | None = None, maintain: Callable[[list], None] | None = None) -> DailyLoadResult:
     """Load the day before ``run_date``: land its raw rows and update the curated table.
 
     Fails without writing when a request for the day is incomplete; changes nothing when
     the day holds no events. Otherwise the raw day is replaced by exactly the fetched
     rows, and every curated UTC date that the day's old or new rows reach is rebuilt from
     all raw rows of that date, so the table equals a backfill over the new raw set.
+    ``maintain`` brings tables built from the curated events up to date for the dates
+    rewritten. A load that was interrupted at any point is made good by the next one.
     """
     day = run_date - dt.timedelta(days=1)
     dated = pages.where(F.col("start_date") == F.lit(day))
     _require_complete(dated)
     rows = daily_rows(pages, day)
     n = rows.count()
-    if n == 0:
+    open_days, open_dates = lk.open_change(spark, lake)
+    if n == 0 and not open_dates:
         return DailyLoadResult(day, "empty", 0, [])
+    if open_days:  # an interrupted load may have replaced raw days but not their index
+        lk.write_landings(lk.read_raw(spark, lake, sorted(open_days)), lake)
 
     landings = lk.read_landings(spark, lake)
     old_dates = _utc_dates(landings.where(F.col("event_date") == F.lit(day))
-                           .select("utc_date").distinct())
-    lk.write_raw_days(rows, lake)
-    new_day = lk.read_raw(spark, lake, [day])
-    lk.write_landings(new_day, lake)
-    new_dates = _utc_dates(new_day.select(utc_date(parse_event_time("event_timestamp")))
-                           .distinct())
-    affected = sorted(old_dates | new_dates)
+                           .select("utc_date").distinct()) if n else set()
+    new_dates = _utc_dates(rows.select(utc_date(parse_event_time("event_timestamp"))).distinct())
+    affected = sorted(old_dates | new_dates | open_dates)
+    if n:
+        lk.begin_change(spark, lake, [day], affected)
+        lk.write_raw_days(rows, lake)
+        lk.write_landings(lk.read_raw(spark, lake, [day]), lake)
     rebuild_dates(spark, lake, affected)
     if table:
         register_event_partitions(spark, table)
-    return DailyLoadResult(day, "loaded", n, affected)
+    if maintain:
+        maintain(affected)
+    lk.end_change(spark, lake)
+    return DailyLoadResult(day, "loaded" if n else "empty", n, affected)
 
 
 def rebuild_dates(spark: SparkSession, lake: lk.Lake, dates: list) -> None:

@@ -23,6 +23,16 @@ def curated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate.curate_events(tables.raw_events(spark, tables_dir))
 
 
+def parsed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with parsed times, repeats included.
+
+    Distinct counts and maxima are the same with and without repeats, so the jobs that need
+    nothing else read this and save the shuffle that removes them.
+    """
+    use_utc(spark)
+    return curate.parseable(tables.raw_events(spark, tables_dir))
+
+
 def stored_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored raw media records after applying every media-API ingest run."""
     use_utc(spark)
@@ -60,7 +70,7 @@ def event_date_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- engagement facts and dimension -----------------------------------------------------
 
 def media_engagement_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return engagement.media_engagement_daily(curated_events(spark, tables_dir))
+    return engagement.media_engagement_daily(parsed_events(spark, tables_dir))
 
 
 def visitor_engagement_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +139,7 @@ def country_daily_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_unique_viewers_by_media(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.monthly_unique_viewers_by_media(curated_events(spark, tables_dir))
+    return analytics.monthly_unique_viewers_by_media(parsed_events(spark, tables_dir))
 
 
 def top_media_by_monthly_plays(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -172,7 +182,7 @@ def viewer_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
 
 
 def rolling_7day_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.rolling_7day_engagement(curated_events(spark, tables_dir))
+    return analytics.rolling_7day_engagement(parsed_events(spark, tables_dir))
 
 
 def heavy_visitors_daily(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -164,6 +164,37 @@ def read_landings(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.schema(schema).parquet(lake.landings)
 
 
+# --- changes under way ---------------------------------------------------------------
+
+CHANGE_SCHEMA = "event_date DATE, utc_date DATE"
+
+
+def begin_change(spark: SparkSession, lake: Lake, landed: list, dates: list) -> None:
+    """Record the raw days about to be replaced and the UTC dates this affects.
+
+    The record outlives an interrupted job, so the next one rebuilds those dates even though
+    the replaced rows, and with them the index of what they touched, are gone.
+    """
+    rows = [(day, None) for day in landed] + [(None, day) for day in dates]
+    (spark.createDataFrame(rows, CHANGE_SCHEMA).coalesce(1).write.mode("append")
+     .parquet(f"{lake.state}/changes"))
+
+
+def open_change(spark: SparkSession, lake: Lake) -> tuple[set, set]:
+    """Raw days and UTC dates of changes that were begun and not finished."""
+    path = f"{lake.state}/changes"
+    if not _exists(spark, path):
+        return set(), set()
+    rows = spark.read.schema(CHANGE_SCHEMA).parquet(path).distinct().collect()
+    return ({r.event_date for r in rows if r.event_date}, {r.utc_date for r in rows if r.utc_date})
+
+
+def end_change(spark: SparkSession, lake: Lake) -> None:
+    """Forget the recorded changes once everything built from the raw rows is up to date."""
+    spark.createDataFrame([], CHANGE_SCHEMA).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").parquet(f"{lake.state}/changes")
+
+
 # --- curated events ------------------------------------------------------------------
 
 def write_curated(events: DataFrame, lake: Lake, replace_all: bool) -> None:

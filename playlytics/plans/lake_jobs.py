@@ -183,8 +183,8 @@ def engagement_incremental_refresh(spark: SparkSession, tables_dir: str,
     lake = seeded_lake(spark, tables_dir, "engagement_incremental_refresh")
     media = spark.read.parquet(lake.media_info)
     refresh.write_engagement(lk.read_curated(spark, lake), media, lake)
-    result = event_loads.daily_load(spark, pages, lake, run_date)
-    refresh.refresh_engagement_dates(spark, lake, media, result.rewritten_dates)
+    event_loads.daily_load(spark, pages, lake, run_date, maintain=lambda dates:
+                           refresh.refresh_engagement_dates(spark, lake, media, dates))
     return refresh.read_media_daily(spark, lake)
 
 

@@ -173,3 +173,24 @@ def test_media_ingest_leaves_unchanged_media_files_alone(spark, small_dir):
         if media_id not in changed:
             assert after.get(p) == t
     assert_same_rows(media_loads.read_store(spark, lake), small_dir, MEDIA_INGEST_SQL)
+
+
+@pytest.mark.parametrize("step", ["write_raw_days", "write_landings", "write_curated", "clear_curated_days"])
+def test_interrupted_daily_load_is_made_good_by_the_next(spark, small_dir, monkeypatch, step):
+    pages = tables.event_pages(spark, small_dir)
+    day = lake_jobs.loadable_days(pages)[-1]
+    lake = lake_jobs.seeded_lake(spark, small_dir, f"interrupted_{step}")
+    whole = getattr(lk, step)
+
+    def stop_after(*args, **kwargs):
+        whole(*args, **kwargs)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(lk, step, stop_after)
+    with pytest.raises(KeyboardInterrupt):
+        event_loads.daily_load(spark, pages, lake, day + dt.timedelta(days=1))
+    monkeypatch.setattr(lk, step, whole)
+    maintained = []
+    event_loads.daily_load(spark, pages, lake, day + dt.timedelta(days=1), maintain=maintained.extend)
+    _same(lk.read_curated(spark, lake), _expected_after_daily(spark, small_dir, day))
+    assert maintained and lk.open_change(spark, lake) == (set(), set())

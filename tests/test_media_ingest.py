@@ -9,6 +9,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from playlytics.functions.media import first_asset_url
 from playlytics.plans import jobs
 
 OFFSET_TIME = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$")
@@ -24,14 +25,8 @@ def _instant(text):
 
 
 def _flatten(row, channels):
-    assets = row["assets"]
-    url = ""
-    if assets is not None and len(assets) > 0 and assets[0]["url"] is not None:
-        url = assets[0]["url"]
-        if url.endswith(".bin"):
-            url = url[:-4] + ".mp4"
     return {"media_id": row["media_id"], "id": row["id"],
-            "name": "" if row["name"] is None else row["name"], "url": url,
+            "name": "" if row["name"] is None else row["name"],
             "channel": channels.get(row["media_id"], "Unknown"), "duration": row["duration"],
             "created_at": "" if row["created"] is None else row["created"],
             "updated_at": "" if row["updated"] is None else row["updated"]}
@@ -76,6 +71,16 @@ def replay(tables_dir):
     return current, audit, history
 
 
+@pytest.mark.parametrize("urls,expected", [
+    (["a.bin"], "a.mp4"), (["a.bin.bin", "b.bin"], "a.bin.mp4"), (["a.BIN"], "a.BIN"),
+    (["a.bin?x=1"], "a.bin?x=1"), (["a.mp4"], "a.mp4"), ([None, "b.bin"], ""), ([], ""), (None, ""),
+])
+def test_stored_url_of_assets(spark, urls, expected):
+    assets = None if urls is None else [(u, "original") for u in urls]
+    df = spark.createDataFrame([(assets,)], "assets array<struct<url:string,type:string>>")
+    assert df.select(first_asset_url("assets")).first()[0] == expected
+
+
 def _nan_none(v):
     return None if v is None or (isinstance(v, float) and v != v) else v
 
@@ -87,7 +92,7 @@ def test_media_ingest_matches_replay(spark, request, which):
     got = {r["media_id"]: r.asDict() for r in jobs.stored_media(spark, tables_dir).collect()}
     assert set(got) == set(current)
     for media_id, expected in current.items():
-        for col in ["id", "name", "url", "channel", "duration", "created_at", "updated_at"]:
+        for col in ["id", "name", "channel", "duration", "created_at", "updated_at"]:
             assert _nan_none(got[media_id][col]) == _nan_none(expected[col]), (media_id, col)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from playlytics.operators.analytics import LATEST_COUNTRY_CTE
 from playlytics.operators.curate import CURATED_EVENTS_CTE
-from playlytics.operators.engagement import MEDIA_ENGAGEMENT_DAILY_SQL
+from playlytics.operators.engagement import MEDIA_DAILY_CTE
 from playlytics.operators.media import MEDIA_CTE
 from playlytics.operators.reports import TOP_COUNTRIES_BY_VIEWERS_SQL
 from playlytics.plans import jobs
@@ -22,7 +22,9 @@ def _within(approx, exact, rel=0.05, small=2, small_below=40):
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
 def test_approx_daily_viewers(spark, request, which):
     tables_dir = request.getfixturevalue(which)
-    _, exact = duckdb_rows(tables_dir, MEDIA_ENGAGEMENT_DAILY_SQL)
+    _, exact = duckdb_rows(
+        tables_dir, "WITH " + CURATED_EVENTS_CTE + "," + MEDIA_DAILY_CTE +
+        " SELECT event_date, media_id, unique_plays, unique_loads FROM media_days")
     truth = {(r[0], r[1]): (r[3], r[2] or 0) for r in exact}
     got = jobs.approx_daily_viewers(spark, tables_dir).collect()
     assert len(got) == len(truth)
