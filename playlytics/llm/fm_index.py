@@ -65,8 +65,10 @@ class FmIndex:
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row ranges [low, high) of the suffixes that begin with each row of ``phrases``."""
         low = np.zeros(len(phrases), np.int64)
-        high = np.full(len(phrases), self.size, np.int64)
-        alive = np.arange(len(phrases))
+        # A symbol beyond the text's largest has no place in the tables and occurs nowhere.
+        alive = np.flatnonzero((phrases < 1 << self.bits).all(axis=1))
+        high = np.zeros(len(phrases), np.int64)
+        high[alive] = self.size
         for column in range(phrases.shape[1] - 1, -1, -1):
             symbol = phrases[alive, column]
             start = self.first[symbol]
