@@ -65,8 +65,8 @@ def curate_events_visit_key(raw: DataFrame) -> DataFrame:
     return _dedup(rows, VISIT_KEYS, ["watched_percent", "event_key", "ip_address", "country"])
 
 
-def timestamp_rejects(raw: DataFrame) -> DataFrame:
-    """Raw rows whose time does not parse, unchanged, with the reason.
+def timestamp_rejects(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Raw rows whose time does not parse, unchanged, with the ``extra`` columns and the reason.
 
     ``null`` for a NULL time, ``empty`` for blank text, ``unparseable`` otherwise.
     """
@@ -74,9 +74,9 @@ def timestamp_rejects(raw: DataFrame) -> DataFrame:
     reason = (F.when(ts.isNull(), "null")
               .when(ts.rlike(r"^\s*$"), "empty")
               .otherwise("unparseable"))
-    return (with_parsed_time(raw.select(RAW_EVENT_COLUMNS))
+    return (with_parsed_time(raw.select(*RAW_EVENT_COLUMNS, *extra))
             .where(F.col("parsed_ts").isNull())
-            .select(*RAW_EVENT_COLUMNS, reason.alias("reason")))
+            .select(*RAW_EVENT_COLUMNS, *extra, reason.alias("reason")))
 
 
 def event_date_rules(raw: DataFrame) -> DataFrame:

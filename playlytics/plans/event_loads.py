@@ -69,15 +69,14 @@ def bulk_load(spark: SparkSession, pages: DataFrame, lake: lk.Lake) -> BulkLoadR
     objects = page_objects(counted_pages(undated))
     rows = _raw_columns(objects, written_date("event_timestamp"))
     good = rows.where(F.col("event_date").isNotNull())
-    bad = rows.where(F.col("event_date").isNull()).drop("event_date")
+    bad = rows.where(F.col("event_date").isNull())
     lk.write_raw_days(good, lake)
     days = [r.event_date for r in good.select("event_date").distinct().collect()]
     landed = lk.read_raw(spark, lake, days)
     lk.write_landings(landed, lake)
-    (bad.withColumn("reason", F.lit("unparseable")).write.mode("append")
-     .parquet(f"{lake.root}/rejects/bulk_load"))
+    lk.write_rejects(timestamp_rejects(bad), lake, "bulk_load", mode="append")
     per_day = landed.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
-    return BulkLoadResult(landed, per_day, bad)
+    return BulkLoadResult(landed, per_day, bad.drop("event_date"))
 
 
 # --- backfill ---------------------------------------------------------------------------
@@ -95,7 +94,7 @@ def backfill(spark: SparkSession, raw: DataFrame, lake: lk.Lake, table: str | No
     partition written when a catalog ``table`` is given.
     """
     lk.write_curated(curate_events(raw), lake, replace_all=True)
-    lk.write_rejects(timestamp_rejects(raw), lake, replace_all=True)
+    lk.write_rejects(timestamp_rejects(raw), lake, "events")
     days = sorted(r.event_date for r in
                   lk.read_curated(spark, lake).select("event_date").distinct().collect())
     if table:

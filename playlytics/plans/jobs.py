@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import (analytics, curate, engagement, graph, media, models, reports,
-                                  sketches)
+from playlytics.operators import (analytics, curate, engagement, graph, media, media_versions,
+                                  models, reports, sketches)
 from playlytics.session import use_utc
 from playlytics.sources import event_pages, tables
 
@@ -98,6 +98,11 @@ def top_countries_by_viewers(spark: SparkSession, tables_dir: str, k: int = 5) -
     return reports.top_countries_by_viewers(curated_events(spark, tables_dir), k)
 
 
+def engagement_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.engagement_cube(parsed_events(spark, tables_dir), media_dimension(spark, tables_dir),
+                                   visitor_info(spark, tables_dir))
+
+
 # --- media ------------------------------------------------------------------------------
 
 def media_doc_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,6 +125,11 @@ def media_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     tables.channel_map(spark, tables_dir))
 
 
+def title_change_impact(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    return media_versions.title_change_impact(parsed_events(spark, tables_dir),
+                                              media_info_history(spark, tables_dir), days)
+
+
 # --- analytics --------------------------------------------------------------------------
 
 def media_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,6 +244,11 @@ def events_dedup_key_disagreement(spark: SparkSession, tables_dir: str) -> DataF
 
 # --- API pages --------------------------------------------------------------------------
 
+def event_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return event_pages.field_drift(tables.event_pages(spark, tables_dir))
+
+
 def event_page_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event object of every counted API page response."""
     use_utc(spark)

@@ -6,7 +6,7 @@ Under one root folder:
 * ``index/landings/event_date=D/`` rows per (landed day, UTC day): which raw folders hold
   the events of a UTC date, so a reload re-reads only those folders
 * ``curated/events/event_date=D/`` curated events as Parquet, one folder per UTC day
-* ``rejects/events/``            raw lines whose time does not parse
+* ``rejects/SOURCE/slot=D/``     raw lines whose time does not parse, by landed day
 * ``raw/media/media_id=M/``       one JSON record per stored media
 * ``curated/media_info/``         the curated media dimension as Parquet
 
@@ -17,6 +17,8 @@ in a write are left as they are.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +48,8 @@ class Lake:
     def curated_events(self) -> str:
         return f"{self.root}/curated/events"
 
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects/events"
+    def rejects(self, source: str) -> str:
+        return f"{self.root}/rejects/{source}"
 
     @property
     def raw_media(self) -> str:
@@ -195,6 +196,11 @@ def end_change(spark: SparkSession, lake: Lake) -> None:
         "partitionOverwriteMode", "static").parquet(f"{lake.state}/changes")
 
 
+def write_by_day(rows: DataFrame, path: str) -> None:
+    """Replace a table of events, partitioned by ``event_date``."""
+    _writer(_spread(rows, "event_date"), "overwrite", dynamic=False).partitionBy("event_date").parquet(path)
+
+
 # --- curated events ------------------------------------------------------------------
 
 def write_curated(events: DataFrame, lake: Lake, replace_all: bool) -> None:
@@ -217,17 +223,69 @@ def read_curated(spark: SparkSession, lake: Lake) -> DataFrame:
             .select(schemas.CURATED_EVENT_COLUMNS))
 
 
-def write_rejects(rejects: DataFrame, lake: Lake, replace_all: bool) -> None:
-    (_writer(rejects, "overwrite" if replace_all else "append", dynamic=False)
-     .parquet(lake.rejects))
+# --- quarantines -----------------------------------------------------------------------
+
+#: What quarantines lines: backfills, bulk loads and streams.
+REJECT_SOURCES = ("events", "bulk_load", "stream")
+REJECT_SCHEMA = T.StructType(
+    schemas.RAW_EVENT_LINE.fields + SOURCE_FIELDS
+    + [T.StructField("event_date", T.DateType()), T.StructField("reason", T.StringType()),
+       T.StructField("slot", T.StringType())])
+
+
+def day_slot(day) -> F.Column:
+    """The partition of a day; rows without one share a partition."""
+    return F.coalesce(F.date_format(day, "yyyy-MM-dd"), F.lit("undated"))
+
+
+def write_rejects(rejects: DataFrame, lake: Lake, source: str, mode: str = "overwrite",
+                  dynamic: bool = False) -> None:
+    """Quarantine lines by landed day: all anew, appended, or only the days present."""
+    rows = _spread(rejects.withColumn("slot", day_slot(F.col("event_date"))), "slot")
+    _writer(rows, mode, dynamic).partitionBy("slot").parquet(lake.rejects(source))
+
 
+def read_rejects(spark: SparkSession, lake: Lake, source: str) -> DataFrame:
+    if not _exists(spark, lake.rejects(source)):
+        return spark.createDataFrame([], REJECT_SCHEMA)
+    return spark.read.schema(REJECT_SCHEMA).parquet(lake.rejects(source))
 
-def stage(spark: SparkSession, df: DataFrame, lake: Lake, name: str) -> DataFrame:
-    """Write ``df`` to a fresh staging folder and read it back.
+
+def replace_rejects(spark: SparkSession, rejects: DataFrame, slots: list, lake: Lake, source: str) -> None:
+    """Let the partitions ``slots`` of a quarantine hold exactly ``rejects``, which must be staged."""
+    present = {r.slot for r in rejects.select(day_slot(F.col("event_date")).alias("slot")).distinct().collect()}
+    if present:
+        write_rejects(rejects.drop("slot"), lake, source, dynamic=True)
+    empty = spark.createDataFrame([], T.StructType(REJECT_SCHEMA.fields[:-1]))
+    for slot in set(slots) - present:
+        path = f"{lake.rejects(source)}/slot={slot}"
+        if _exists(spark, path):
+            empty.write.mode("overwrite").parquet(path)
+
+
+def new_version() -> str:
+    """A folder name that no other write uses."""
+    return uuid.uuid4().hex
+
+
+# --- staging ---------------------------------------------------------------------------
+
+@contextmanager
+def staging(spark: SparkSession, lake: Lake) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that stores a table under a name for the length of one job.
 
     Staging cuts the lineage before a folder that was read is replaced, and makes a
-    retried task see the same rows.
+    retried task see the same rows. The staged tables go when the job ends, also by an error,
+    so no copy of an erased row stays behind.
     """
-    path = f"{lake.state}/staging/{name}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    root = f"{lake.state}/staging/{new_version()}"
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    try:
+        yield stage
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

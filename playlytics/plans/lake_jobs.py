@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlytics.operators import engagement
-from playlytics.plans import catalog, event_loads, media_loads, refresh
+from playlytics.operators import engagement, media_versions
+from playlytics.plans import catalog, erasure, event_loads, jobs, media_loads, refresh
 from playlytics.plans import lake as lk
 from playlytics.session import use_utc, work_root
 from playlytics.sources import tables
@@ -57,6 +57,15 @@ def events_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.read_curated(spark, lake)
 
 
+def events_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every curated event with its media's metadata at that moment, by day."""
+    lake = new_lake(spark, "events_enriched")
+    rows = media_versions.events_enriched(jobs.curated_events(spark, tables_dir),
+                                          jobs.media_info_history(spark, tables_dir))
+    lk.write_by_day(rows, lake.table("events_enriched"))
+    return spark.read.schema(rows.schema).parquet(lake.table("events_enriched")).select(rows.columns)
+
+
 def partition_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day partitions a backfill writes, with events and first and last event times."""
     lake = new_lake(spark, "partition_manifest")
@@ -107,9 +116,8 @@ def events_daily_catchup(spark: SparkSession, tables_dir: str, first_day: dt.dat
     first_day = first_day or days[0]
     last_day = last_day or days[-1]
     lake = seeded_lake(spark, tables_dir, "events_daily_catchup")
-    report = event_loads.catchup(spark, pages, lake, first_day, last_day,
-                                 _events_table(spark, lake))
-    return lk.stage(spark, report, lake, "catchup_report")
+    return event_loads.catchup(spark, pages, lake, first_day, last_day,
+                               _events_table(spark, lake))
 
 
 def daily_vs_backfill_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,6 +196,16 @@ def engagement_incremental_refresh(spark: SparkSession, tables_dir: str,
     return refresh.read_media_daily(spark, lake)
 
 
+def erasure_requests_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work through the log of erasure requests: remove each visitor's data up to the request
+    from every stored table; returns what went per request, without naming visitors."""
+    lake = seeded_lake(spark, tables_dir, "erasure_requests_run")
+    media = spark.read.parquet(lake.media_info)
+    refresh.write_engagement(lk.read_curated(spark, lake), media, lake)
+    return erasure.erase_requested(spark, lake, tables.erasure_requests(spark, tables_dir), lambda dates:
+                                   refresh.refresh_engagement_dates(spark, lake, media, dates))
+
+
 # --- DuckDB statement of the same result -----------------------------------------
 # An independent check for the tests: plain SQL over the input tables registered as
 # views under their own names. Timestamps come back as UTC wall-clock values.

@@ -8,8 +8,6 @@ version times and replaces the Parquet dimension.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from playlytics import schemas
@@ -43,11 +41,10 @@ def ingest(spark: SparkSession, fetches: DataFrame, channels: DataFrame, lake: l
     """
     stored = read_store(spark, lake)
     changed = media_ops.changed_media(stored, fetches, channels)
-    staging = f"{lake.state}/staging/media/{uuid.uuid4().hex}"
-    changed.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    if staged.limit(1).count() > 0:
-        _write_store(staged, lake.raw_media)
+    with lk.staging(spark, lake) as stage:
+        staged = stage(changed, "media")
+        if staged.limit(1).count() > 0:
+            _write_store(staged, lake.raw_media)
     return read_store(spark, lake)
 
 

@@ -93,3 +93,9 @@ CHANNEL_MAP = T.StructType([
 
 MEDIA_INFO_COLUMNS = ["media_id", "name", "url", "channel", "duration", "created_at",
                       "updated_at"]
+
+ERASURE_REQUESTS = T.StructType([
+    T.StructField("request_id", T.StringType()),
+    T.StructField("visitor_id", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+])

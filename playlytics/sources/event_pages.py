@@ -21,15 +21,17 @@ PAGE_KEY = ["media_id", "start_date", "page"]
 REQUEST_KEY = ["media_id", "start_date"]
 
 
+def _latest(pages: DataFrame) -> DataFrame:
+    return pages.where(F.col("http_status") == OK).groupBy(*PAGE_KEY).agg(
+        F.max(F.struct("fetched_at", "per_page", "body")).alias("r"))
+
+
 def counted_pages(pages: DataFrame) -> DataFrame:
     """The latest successful response of every (media, start_date, page), parsed.
 
     Adds ``objects``, the parsed event objects, and ``n_objects``.
     """
-    ok = pages.where(F.col("http_status") == OK)
-    latest = (ok.groupBy(*PAGE_KEY)
-              .agg(F.max(F.struct("fetched_at", "per_page", "body")).alias("r")))
-    parsed = latest.select(*PAGE_KEY, F.col("r.fetched_at").alias("fetched_at"),
+    parsed = _latest(pages).select(*PAGE_KEY, F.col("r.fetched_at").alias("fetched_at"),
                            F.col("r.per_page").alias("per_page"),
                            F.from_json(F.col("r.body"), PAGE_BODY).alias("objects"))
     return parsed.withColumn("n_objects", F.coalesce(F.size("objects"), F.lit(0)))
@@ -77,6 +79,35 @@ def request_audit(pages: DataFrame) -> DataFrame:
                       pages_needed.cast("long").alias("pages_needed"))
 
 
+def field_drift(pages: DataFrame) -> DataFrame:
+    """Per requested day, field and JSON type: how many of the day's event objects have it.
+
+    Objects without a field that occurs on any day count as 'missing'. The field names, a
+    handful set by the API, are the only thing read back while the job is built.
+    """
+    objects = _latest(pages).select("start_date", F.explode(
+        F.try_parse_json("r.body").cast("array<map<string,variant>>")).alias("o"))
+    kind = F.schema_of_variant("value")
+    json_type = (F.when(F.col("value").isNull() | (kind == "VOID"), "null")
+                 .when(kind == "BOOLEAN", "boolean").when(kind == "STRING", "string")
+                 .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object")
+                 # whole numbers beyond 64 bits are held as decimals of 19 digits or more
+                 .when((kind == "BIGINT") | kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer").otherwise("decimal"))
+    typed = objects.select("start_date", F.explode("o").alias("field", "value")).groupBy(
+        "start_date", "field", json_type.alias("value_type")).agg(F.count("*").alias("objects"))
+    days = objects.groupBy("start_date").agg(F.count("*").alias("all_objects"))
+    names = sorted(r.field for r in typed.select("field").distinct().collect())
+    every = days.select("*", F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("field"))
+    present = typed.groupBy("start_date", "field").agg(
+        F.collect_list(F.struct("value_type", "objects")).alias("types"), F.sum("objects").alias("present"))
+    joined = join_null_safe(every, present, ["start_date", "field"], "left")
+    missing = F.array(F.struct(F.lit("missing").alias("value_type"), (
+        F.col("all_objects") - F.coalesce("present", F.lit(0))).alias("objects")))
+    types = F.concat(F.coalesce("types", F.array().cast("array<struct<value_type:string,objects:bigint>>")), missing)
+    return joined.select("start_date", "field", F.explode(types).alias("t"), "all_objects").where("t.objects > 0").select(
+        "start_date", "field", "t.value_type", "t.objects", "all_objects")
+
+
 # --- DuckDB statement of the same result -----------------------------------------
 # An independent check for the tests: plain SQL over the input tables registered as
 # views under their own names. Timestamps come back as UTC wall-clock values.

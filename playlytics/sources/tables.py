@@ -47,3 +47,8 @@ def media_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand-kept lookup from media to channel."""
     return read_table(spark, tables_dir, "channel_map", schemas.CHANNEL_MAP)
+
+
+def erasure_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log of visitors' requests to have their data erased."""
+    return read_table(spark, tables_dir, "erasure_requests", schemas.ERASURE_REQUESTS)

@@ -36,18 +36,19 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, channels:
                 lake: lk.Lake) -> None:
     (batch.select([f.name for f in schemas.MEDIA_FETCHES.fields]).write.mode("overwrite")
      .parquet(f"{log_path(lake)}/batch={batch_id}"))
-    touched = lk.stage(spark, batch.select("media_id").distinct(), lake, "media_touched")
-    if touched.limit(1).count() == 0:
-        return
-    # Only the touched media's attempts are replayed; copies of an attempt count once.
-    log = join_dimension(spark.read.schema(schemas.MEDIA_FETCHES).parquet(log_path(lake)),
-                         touched, "media_id", "left_semi").dropDuplicates(["media_id", "fetched_at"])
-    initial = join_dimension(spark.read.parquet(initial_path(lake)), touched, "media_id",
-                             "left_semi")
-    changed = media_ops.changed_media(initial, log, channels)
-    staged = lk.stage(spark, changed, lake, "media_changed")
-    if staged.limit(1).count() > 0:
-        media_loads._write_store(staged, lake.raw_media)
+    with lk.staging(spark, lake) as stage:
+        touched = stage(batch.select("media_id").distinct(), "media_touched")
+        if touched.limit(1).count() == 0:
+            return
+        # Only the touched media's attempts are replayed; copies of an attempt count once.
+        log = join_dimension(spark.read.schema(schemas.MEDIA_FETCHES).parquet(log_path(lake)),
+                             touched, "media_id", "left_semi").dropDuplicates(["media_id", "fetched_at"])
+        initial = join_dimension(spark.read.parquet(initial_path(lake)), touched, "media_id",
+                                 "left_semi")
+        changed = media_ops.changed_media(initial, log, channels)
+        staged = stage(changed, "media_changed")
+        if staged.limit(1).count() > 0:
+            media_loads._write_store(staged, lake.raw_media)
 
 
 def run(spark: SparkSession, source_dir: str, channels: DataFrame, lake: lk.Lake,

@@ -15,7 +15,7 @@ from playlytics.plans.event_loads import EVENTS_BULK_LOAD_SQL
 from playlytics.operators.curate import curate_events
 from playlytics.plans import catalog, erasure, event_loads, jobs, lake_jobs, refresh
 from playlytics.plans import lake as lk
-from playlytics.schemas import EVENT_PAGES
+from playlytics.schemas import ERASURE_REQUESTS, EVENT_PAGES, RAW_EVENTS
 from playlytics.sources import tables
 from tests.compare import assert_same_rows
 
@@ -155,6 +155,34 @@ def test_erasure_removes_only_requested_visitors(spark, small_dir):
     _same(curated, curate_events(kept_raw))
     assert lk.read_raw(spark, lake).where(F.col("visitor_id").isin(gone)).count() == 0
     assert lk.read_raw(spark, lake).count() == kept_raw.count()
+    left = [p for p in glob.glob(f"{_local_path(lake.root)}/**/*.json", recursive=True)
+            if any(v in open(p, encoding="utf-8").read() for v in gone)]
+    assert not left and not glob.glob(f"{_local_path(lake.state)}/staging/*")
+    assert all(lk.read_rejects(spark, lake, s).where(F.col("visitor_id").isin(gone)).count() == 0
+               for s in lk.REJECT_SOURCES)
+
+
+def test_erasure_requests_apply_in_order_up_to_their_time(spark):
+    """Visitors, events and requests are made up for this test."""
+    lake = lake_jobs.new_lake(spark, "erasure_order_test")
+    day = dt.date(2024, 3, 1)
+    line = lambda key, visitor, time: ("m", visitor, "1.2.3.4", "DE", key, 0.5, time, day)
+    times = ["2024-03-01T08:00:00Z", "2024-03-01T10:00:00Z", "2024-03-01T12:00:00Z", "N/A"]
+    lines = [line(f"e{i}", "ann", t) for i, t in enumerate(times)]
+    lines += [lines[0], line("e8", "bob", times[0]), line("e9", None, times[0])]
+    event_loads.import_raw(spark.createDataFrame(lines, RAW_EVENTS), lake)
+    event_loads.backfill(spark, lk.read_raw(spark, lake), lake)
+    at = lambda hour: dt.datetime(2024, 3, 1, hour, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame([("r2", "ann", at(11)), ("r1", "ann", at(9)), ("r3", None, at(9)),
+                                 ("r4", "Bob", at(9))], ERASURE_REQUESTS)
+    report = {tuple(r) for r in erasure.erase_requested(spark, lake, log).collect()}
+    assert report == {("r1", "erased", 3, 1), ("r2", "erased", 1, 1), ("r3", "invalid", 0, 0),
+                      ("r4", "nothing_found", 0, 0)}
+    assert {r.event_key for r in lk.read_curated(spark, lake).collect()} == {"e2", "e8", "e9"}
+    assert {r.event_key for r in lk.read_raw(spark, lake).collect()} == {"e2", "e8", "e9"}
+    assert lk.read_rejects(spark, lake, "events").count() == 0
+    again = erasure.erase_requested(spark, lake, log).agg(F.sum("raw_rows"), F.sum("curated_rows")).first()
+    assert tuple(again) == (0, 0)
 
 
 def test_media_ingest_leaves_unchanged_media_files_alone(spark, small_dir):
