@@ -306,21 +306,20 @@ def first_play_latency(events: DataFrame) -> DataFrame:
                   F.min(F.when(is_play(), F.col("event_timestamp"))).alias("first_play")))
     secs = F.floor((F.unix_micros("first_play") - F.unix_micros("first_load"))
                    / F.lit(1_000_000)).cast("long")
-    pairs = pairs.withColumn("secs", secs)
-    out = (pairs.groupBy("media_id")
-           .agg(F.count(F.lit(1)).alias("loaders"),
-                F.count("first_play").alias("players"),
-                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY secs)")
-                .alias("median_seconds"),
-                F.count(F.when(F.col("first_play") == F.col("first_load"), True))
-                .alias("same_event")))
-    return out.select("media_id", F.col("loaders").cast("long").alias("loaders"),
-                      F.col("players").cast("long").alias("players"),
-                      F.col("median_seconds").cast("long").alias("median_seconds"),
-                      F.col("same_event").cast("long").alias("same_event"))
-
-
-# --- per visitor, ordered ---------------------------------------------------------------
+    # Counted per second first, so a media's median reads at most one row per second of its life.
+    by_second = (pairs.groupBy("media_id", secs.alias("secs"))
+                 .agg(F.count(F.lit(1)).alias("loaders"), F.count("first_play").alias("players"),
+                      F.count_if(F.col("first_play") == F.col("first_load")).alias("same_event")))
+    totals = by_second.groupBy("media_id").agg(
+        *[F.sum(c).alias(c) for c in ("loaders", "players", "same_event")])
+    so_far = F.sum("players").over(Window.partitionBy("media_id").orderBy("secs"))
+    median = (by_second.where(F.col("secs").isNotNull()).select("media_id", "secs", so_far.alias("so_far"))
+              .join(totals.select("media_id", "players"), "media_id")
+              .where(F.col("so_far") * 2 >= F.col("players"))
+              .groupBy("media_id").agg(F.min("secs").alias("median_seconds")))
+    return totals.join(median, "media_id", "left").select(
+        "media_id", "loaders", "players", "median_seconds", "same_event")
+
 
 def viewer_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visitor sessions: runs of events with no pause longer than ``gap_minutes``."""

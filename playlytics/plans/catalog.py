@@ -103,11 +103,19 @@ def _same_path(a: str | None, b: str) -> bool:
 
 def declare_table(spark: SparkSession, name: str, ddl: str, location: str,
                   partition_col: str | None = None) -> None:
-    """Declare an external Parquet table over ``location``; a declaration pointing at
-    another folder is replaced (the data files are never touched)."""
+    """Declare an external Parquet table over ``location``, leaving the data files alone.
+
+    A table of the same columns is moved to the folder in one step, so readers always find it.
+    One with other columns, or with partitions registered elsewhere, is declared anew.
+    """
     if spark.catalog.tableExists(name):
         if _same_path(_location(spark, name), location):
             return
+        columns = T.StructType.fromDDL(ddl).simpleString()
+        if partition_col is None and spark.table(name).schema.simpleString() == columns:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
         spark.sql(f"DROP TABLE {name}")
     part = f" PARTITIONED BY ({partition_col})" if partition_col else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{part} "

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from playlytics.operators import engagement, models
@@ -80,3 +81,11 @@ def test_recommendations_are_unplayed_and_ranked(spark, mid_dir):
     got = counts.join(per, "visitor_id", "left").fillna(0, ["n"])
     short = got.where(F.col("n") < F.least(F.lit(5), F.lit(media) - F.col("p")))
     assert short.count() == 0
+
+
+def test_a_visitor_who_played_everything_costs_others_no_candidates(spark):
+    plays = [(0, item, 1.0) for item in range(60)] + [(user, user % 60, 1.0) for user in range(1, 40)]
+    ratings = spark.createDataFrame(plays, "user int, item int, rating float")
+    model = ALS(rank=2, maxIter=2, implicitPrefs=True, userCol="user", itemCol="item", ratingCol="rating").fit(ratings)
+    got = {r.user: len(r.recommendations) for r in models.candidates_by_visitor(model, ratings, k=5).collect()}
+    assert got == {0: 60} | {user: 6 for user in range(1, 40)}
