@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.llm.characters import PIECE_CHARS, letter_pieces
@@ -154,6 +154,22 @@ def _fit_layer(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> n
     return w
 
 
+def sample_labels(labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+    """About ``per_label`` rows of each label (doc_id, toxic), chosen by id before texts are joined."""
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    return labels.where(_draw() < _share(sizes, per_label))
+
+
+def _draw() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+
+
+def _share(sizes: dict[int, int], per_label: int) -> Column:
+    return F.when(F.col("toxic") == 1, min(1.0, per_label / sizes.get(1, 1))).otherwise(
+        min(1.0, per_label / sizes.get(0, 1)))
+
+
 def train(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
     """Fit a model to ``docs`` (doc_id, text, toxic 0/1).
 
@@ -168,9 +184,7 @@ def train(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
     model = ToxicityModel(np.zeros(CLASSES ** 3, np.float32), -1.0)
     if len(sizes) < 2:
         return model
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.when(F.col("toxic") == 1, min(1.0, per_label / sizes[1])).otherwise(min(1.0, per_label / sizes[0]))
-    sample = labelled.where(draw < share).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
+    sample = labelled.where(_draw() < _share(sizes, per_label)).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
 
     # A text that is repeated counts once, or all its words would seem toxic.
     texts = sample.where("half = 0").dropDuplicates(["text"])
