@@ -4,7 +4,7 @@ Every function is a composition of grouped aggregates, joins and windows. Distin
 are taken in two levels (first one row per counted entity, then a plain count), which
 keeps partial aggregation in front of every shuffle and spreads heavy visitors and media
 over many tasks. Windows are only partitioned by keys whose groups stay small (a month,
-a media's days, a time chunk), never by a visitor alone.
+a media's days, a time chunk) or, for a visitor, over rows already summed up by hour.
 """
 
 from __future__ import annotations
@@ -321,25 +321,79 @@ def first_play_latency(events: DataFrame) -> DataFrame:
         "media_id", "loaders", "players", "median_seconds", "same_event")
 
 
+def _session_pieces(events: DataFrame, gap: int) -> DataFrame:
+    """Known visitors' events with their hour (``chunk``) and a ``piece`` number within it.
+
+    A new piece begins after each pause longer than ``gap`` microseconds. An hour holds few
+    pieces, so joining them to sessions afterwards moves one row per piece, not per event.
+    """
+    rows = (events.where(F.col("visitor_id").isNotNull())
+            .select("visitor_id", "media_id", "event_key", "event_timestamp", is_play().alias("play"),
+                    F.unix_micros("event_timestamp").alias("us"),
+                    sequences.time_bucket("event_timestamp").alias("chunk")))
+    hour = Window.partitionBy("visitor_id", "chunk").orderBy("us")
+    pause = F.col("us") - F.lag("us").over(hour) > gap
+    # The running sum's frame includes ties, so events of one instant share a piece.
+    return rows.withColumn("pause", F.when(pause, 1).otherwise(0)).withColumn("piece", F.sum("pause").over(hour))
+
+
+def _number_sessions(pieces: DataFrame, gap: int) -> DataFrame:
+    """Add ``session``, a number per visitor, to pieces with ``first_us`` and ``last_us``."""
+    visitor = Window.partitionBy("visitor_id").orderBy("first_us")
+    pause = F.col("first_us") - F.lag("last_us").over(visitor) > gap
+    return pieces.withColumn("pause", F.when(pause, 1).otherwise(0)).withColumn(
+        "session", F.sum("pause").over(visitor))
+
+
 def viewer_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visitor sessions: runs of events with no pause longer than ``gap_minutes``."""
     gap = gap_minutes * 60 * 1_000_000
-    rows = (events.where(F.col("visitor_id").isNotNull())
-            .select("visitor_id", "media_id", "event_timestamp", "watched_percent",
-                    F.unix_micros("event_timestamp").alias("us"))
-            .withColumn("chunk", sequences.time_bucket("event_timestamp")))
-    rows = sequences.previous_values(rows, ["visitor_id"], ["us"], ["us"], "chunk")
-    starts = F.col("prev_us").isNull() | (F.col("us") - F.col("prev_us") > F.lit(gap))
-    rows = rows.withColumn("start_us", F.when(starts, F.col("us")))
-    rows = sequences.fill_forward(rows, ["visitor_id"], ["us"], "start_us", "chunk", "session")
-    out = (rows.groupBy("visitor_id", "session")
-           .agg(F.min("event_timestamp").alias("session_start"),
-                F.max("event_timestamp").alias("session_end"),
-                F.count(F.lit(1)).alias("events"),
-                F.count_distinct("media_id").alias("media"),
-                F.count(F.when(is_play(), True)).alias("plays")))
-    return out.select("visitor_id", "session_start", "session_end",
-                      *[F.col(c).cast("long").alias(c) for c in ["events", "media", "plays"]])
+    pieces = (_session_pieces(events, gap).groupBy("visitor_id", "chunk", "piece")
+              .agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"),
+                   F.count(F.lit(1)).alias("events"), F.count_if("play").alias("plays"),
+                   F.collect_set("media_id").alias("media")))
+    # One row per piece and media; a piece's counts stay on the first of its rows.
+    rows = _number_sessions(pieces, gap).select("*", F.posexplode_outer("media").alias("pos", "media_id"))
+    counts = [F.sum(F.when(F.coalesce("pos", F.lit(0)) == 0, F.col(c)).otherwise(0)).alias(c)
+              for c in ("events", "plays")]
+    out = rows.groupBy("visitor_id", "session").agg(
+        F.timestamp_micros(F.min("first_us")).alias("session_start"),
+        F.timestamp_micros(F.max("last_us")).alias("session_end"),
+        F.count_distinct("media_id").alias("media"), *counts)
+    return out.select("visitor_id", "session_start", "session_end", "events", "media", "plays")
+
+
+def media_next_play(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """What viewers play after each media in the same session, to choose the follow-up video.
+
+    Neighbouring plays of one media are one stay. ``transitions`` counts the stays on
+    ``media_id`` followed by one on ``next_media_id`` (NULL: the session had no further play)
+    and ``share`` is their part of all stays on ``media_id``.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    rows = _session_pieces(events, gap)
+    piece = ["visitor_id", "chunk", "piece"]
+    order = [F.col("us"), F.col("event_key").isNull(), F.col("event_key"), F.col("media_id").isNull(), F.col("media_id")]
+    within = Window.partitionBy(*piece).orderBy(*order)
+    following = rows.where("play").select("media_id", F.lead(F.struct("media_id")).over(within).alias("next"))
+    inner = following.where(F.col("next").isNotNull()).select("media_id", F.col("next.media_id").alias("next_media_id"))
+
+    # The last play of a piece is followed by the first one of the session's next piece with plays.
+    place = F.when(F.col("play"), F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)]))
+    pieces = rows.groupBy(*piece).agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"),
+                                      F.min(place).alias("first"), F.max(place).alias("last"))
+    played = _number_sessions(pieces, gap).where(F.col("first").isNotNull())
+    session = Window.partitionBy("visitor_id", "session").orderBy("first_us")
+    outer = played.select(F.col("last.o4").alias("media_id"), F.lead("first").over(session).alias("next"))
+
+    same = F.col("media_id").eqNullSafe(F.col("next_media_id"))
+    ends = outer.where(F.col("next").isNull()).select("media_id", F.lit(None).cast("string").alias("next_media_id"))
+    moves = inner.unionByName(outer.where(F.col("next").isNotNull()).select(
+        "media_id", F.col("next.o4").alias("next_media_id"))).where(~same)
+    out = moves.unionByName(ends).groupBy("media_id", "next_media_id").agg(F.count(F.lit(1)).alias("transitions"))
+    stays = F.sum("transitions").over(Window.partitionBy("media_id"))
+    return out.withColumn("stays", stays).select(
+        "media_id", "next_media_id", "transitions", ratio_half_up("transitions", "stays", 4).alias("share"))
 
 
 def visitor_country_history(events: DataFrame) -> DataFrame:
@@ -701,6 +755,33 @@ FROM marked GROUP BY visitor_id, session
 """
 
 
+MEDIA_NEXT_PLAY_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
+ordered AS (
+  SELECT *, LAG(event_timestamp) OVER (PARTITION BY visitor_id ORDER BY event_timestamp)
+            AS prev_ts
+  FROM events WHERE visitor_id IS NOT NULL
+),
+marked AS (
+  SELECT *, SUM(CASE WHEN event_timestamp - prev_ts > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY visitor_id ORDER BY event_timestamp
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM ordered
+),
+plays AS (
+  SELECT media_id, LEAD(media_id) OVER w AS next_media_id, LEAD(1) OVER w IS NULL AS ends
+  FROM marked WHERE watched_percent > 0.01
+  WINDOW w AS (PARTITION BY visitor_id, session
+               ORDER BY event_timestamp, event_key NULLS LAST, media_id NULLS LAST)
+),
+moves AS (
+  SELECT media_id, next_media_id, COUNT(*) AS transitions FROM plays
+  WHERE ends OR media_id IS DISTINCT FROM next_media_id GROUP BY ALL
+)
+SELECT media_id, next_media_id, transitions,
+       FLOOR((transitions * 20000 + stays) / (2 * stays)) / 10000 AS share
+FROM (SELECT *, SUM(transitions) OVER (PARTITION BY media_id) AS stays FROM moves)
+"""
+
 
 VISITOR_COUNTRY_HISTORY_SQL = "WITH " + CURATED_EVENTS_CTE + r""",
 ordered AS (

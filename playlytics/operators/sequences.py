@@ -1,6 +1,6 @@
 """Ordered per-entity scans that stay parallel when one entity holds most rows.
 
-Sessionisation and change histories need each row's neighbour in its entity's time
+Change histories need each row's neighbour in its entity's time
 order. A window partitioned by the entity alone sends all of a heavy entity's rows (a
 shared kiosk, a bot) to one task. These helpers split every entity's timeline into time
 buckets, scan each (entity, bucket) chunk in parallel, and stitch chunk boundaries from a
@@ -57,25 +57,3 @@ def previous_values(df: DataFrame, entity: list[str], order: list[str], values:
         rows = rows.withColumn(prefix + v, F.when(first_in_chunk, F.col("__carry").getField(f"v_{v}"))
                                .otherwise(F.col(prefix + v)))
     return rows.drop(pos, "__carry")
-
-
-def fill_forward(df: DataFrame, entity: list[str], order: list[str], value: str,
-                 bucket: str, out: str) -> DataFrame:
-    """Add ``out``: the last non-NULL ``value`` at or before each row in entity order."""
-    chunk = entity + [bucket]
-    # A range frame includes rows tied with the current one, so equal instants agree.
-    running = (Window.partitionBy(*chunk).orderBy(*_order(order, False))
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = df.withColumn(out, F.last(value, ignorenulls=True).over(running))
-    summary = (df.where(F.col(value).isNotNull())
-               .groupBy(*chunk)
-               .agg(F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                                   F.col(value).alias("v"))).alias("__last")))
-    all_chunks = df.select(*chunk).distinct()
-    summary = all_chunks.join(summary, chunk, "left")
-    sw = (Window.partitionBy(*entity).orderBy(bucket)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carried = summary.select(*chunk, F.last(F.col("__last").getField("v"), ignorenulls=True)
-                             .over(sw).alias("__carry"))
-    rows = rows.join(carried, chunk, "left")
-    return rows.withColumn(out, F.coalesce(F.col(out), F.col("__carry"))).drop("__carry")

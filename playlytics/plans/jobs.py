@@ -191,6 +191,10 @@ def viewer_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
     return analytics.viewer_sessions(curated_events(spark, tables_dir), gap_minutes)
 
 
+def media_next_play(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return analytics.media_next_play(curated_events(spark, tables_dir), gap_minutes)
+
+
 def rolling_7day_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.rolling_7day_engagement(parsed_events(spark, tables_dir))
 

@@ -12,7 +12,7 @@ from playlytics.operators.analytics import (AUDIENCE_RETENTION_CURVE_SQL,
                                             FIRST_PLAY_LATENCY_SQL, HEAVY_VISITORS_DAILY_SQL,
                                             HOURLY_ENGAGEMENT_SQL, LATE_LANDINGS_SQL,
                                             MEDIA_COVERAGE_SQL, MEDIA_DAILY_WATCH_TIME_SQL,
-                                            MEDIA_LIFETIME_SUMMARY_SQL,
+                                            MEDIA_LIFETIME_SUMMARY_SQL, MEDIA_NEXT_PLAY_SQL,
                                             MONTHLY_UNIQUE_VIEWERS_BY_MEDIA_SQL,
                                             NEW_VS_RETURNING_DAILY_SQL,
                                             PLAY_RATE_ANOMALIES_SQL, RAW_ROWS_PER_DAY_SQL,
@@ -48,6 +48,7 @@ CASES = [
     (jobs.shared_ip_visitors, SHARED_IP_VISITORS_SQL),
     (jobs.first_play_latency, FIRST_PLAY_LATENCY_SQL),
     (jobs.viewer_sessions, VIEWER_SESSIONS_SQL),
+    (jobs.media_next_play, MEDIA_NEXT_PLAY_SQL),
     (jobs.visitor_country_history, VISITOR_COUNTRY_HISTORY_SQL),
     (jobs.rolling_7day_engagement, ROLLING_7DAY_ENGAGEMENT_SQL),
     (jobs.play_rate_anomalies, PLAY_RATE_ANOMALIES_SQL),
