@@ -1,18 +1,22 @@
-"""A Katz backoff bigram model, held in tables and applied by joins.
+"""A Katz backoff bigram model over a whole corpus, held in tables partitioned by key.
 
 Bigram counts up to five are discounted by Good-Turing estimates. The mass this frees after a
-word goes to the words never seen after it, in proportion to their smoothed unigram
+word goes to the words never seen after it, in proportion to their add-one unigram
 probability, with a backoff weight that makes every word's successors sum to one exactly.
-Words are known by 64-bit hashes, which keeps the tables narrow.
+
+A row per word pair would take many times the room of the texts. So documents travel in blocks
+of a few million tokens: a block sends each distinct word and pair once, as sorted and packed
+keys, to the partition that counts them, and gets the counts back in the same order. A word
+that fills a third of the corpus is still one key per block. Keys are 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -20,36 +24,130 @@ from pyspark.sql import functions as F
 
 from playlytics.llm.storage import materialize
 
-#: Counts above this are taken as they are.
+#: Counts up to this are discounted by Good-Turing estimates.
 LAST_DISCOUNTED = 5
-#: What stands before the first word of a text, and the token that ends it.
-START, END = 0, 1
+#: What larger counts give up, so that every word leaves some mass for new successors.
+LEAST_DISCOUNT = 0.1
+#: Tokens from which a block is full. A task holds about one block in memory.
+BLOCK_TOKENS = 1 << 22
+#: Mixes the hashes of two words into that of their pair.
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
+#: Packed arrays that a block sends to, or gets from, one partition of a table.
+_PARCEL = "block bigint, kind int, bucket int, parts array<binary>"
+_WORDS, _PAIRS, _RESULTS = 0, 1, 2
+
+
+def _pack(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Eight-byte numbers, compressed byte plane by byte plane; ascending ones as differences."""
+    if ascending:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return zlib.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(data: bytes, kind: type = np.int64, ascending: bool = False) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8)
+    values = np.ascontiguousarray(planes.reshape(8, len(planes) // 8).T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if ascending else values
+
+
+def _parcels(rows: list[tuple]) -> pa.RecordBatch:
+    block, kind, bucket, parts = zip(*rows)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(block, pa.int64()), pa.array(kind, pa.int32()), pa.array(bucket, pa.int32()),
+         pa.array(parts, pa.list_(pa.binary()))], ["block", "kind", "bucket", "parts"])
+
+
+def _split(keys: np.ndarray, buckets: int) -> list[slice]:
+    """Where each bucket's keys lie among ascending ``keys``; buckets are equal ranges of hashes."""
+    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+    return [slice(a, b) for a, b in zip(edges, edges[1:])]
 
 
-def bigrams(docs: DataFrame) -> DataFrame:
-    """doc_id, before, word and n: each document's distinct word pairs.
+def _blocks(docs: DataFrame, learned: Column) -> DataFrame:
+    """Documents in blocks: ids, whether to learn from each, word hashes, and tokens.
 
-    Words are runs of other than ASCII white space, with ASCII letters in lower case; every
-    text ends with one more token, so null and empty texts have that one.
+    Tokens are positions among the block's words. Position 0 ends every text, and so stands
+    before the first word of the next one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            words = np.fromiter(map(xxhash.xxh64_intdigest, named), np.uint64, len(named))
+            parts = [np.array(ids, np.int64), np.array(learn, np.int64), words, np.concatenate(tokens)]
+            return pa.RecordBatch.from_arrays([pa.array([[_pack(p) for p in parts]], pa.list_(pa.binary()))], ["texts"])
+
+        def start() -> tuple:
+            named = defaultdict(lambda: len(named), {b"": 0})
+            return named, [], [], [], 0
+
+        named, ids, learn, tokens, size = start()
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                ids, before, word, n = [], [], [], []
-                for doc, text in zip(*(c.to_pylist() for c in batch.slice(i, 256).columns)):
-                    words = (text or b"").lower().split()  # on bytes, both know ASCII only
-                    named = {w: xxhash.xxh64_intdigest(w) - (1 << 63) for w in set(words)}
-                    tokens = [START, *map(named.__getitem__, words), END]
-                    pairs = Counter(zip(tokens, tokens[1:]))
-                    ids += [doc] * len(pairs)
-                    before += [p[0] for p in pairs]
-                    word += [p[1] for p in pairs]
-                    n += pairs.values()
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids, before, word, n)],
-                                                 ["doc_id", "before", "word", "n"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id bigint, before bigint, word bigint, n bigint")
+            for doc, text, flag in zip(*batch.columns):
+                words = (text.as_py() or b"").lower().split()  # on bytes, both know ASCII only
+                words.append(b"")
+                tokens.append(np.fromiter(map(named.__getitem__, words), np.int64, len(words)))
+                ids.append(doc.as_py())
+                learn.append(bool(flag.as_py()))
+                size += len(words)
+                if size >= BLOCK_TOKENS:
+                    yield block()
+                    named, ids, learn, tokens, size = start()
+        if ids:
+            yield block()
+
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), learned).mapInArrow(
+        run, "texts array<binary>")
+    return rows.select(F.monotonically_increasing_id().alias("block"), "texts")
+
+
+class _Block:
+    """A block's texts with its distinct words and pairs, each in the order of their keys."""
+
+    def __init__(self, texts: list[bytes]):
+        self.docs, learn, self.words, self.tokens = (
+            _unpack(part, kind) for part, kind in zip(texts, (np.int64, np.int64, np.uint64, np.int64)))
+        ends = self.tokens == 0
+        self.doc = np.cumsum(ends) - ends
+        before = np.concatenate([[0], self.tokens[:-1]])
+        codes, self.pair = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
+        self.before, self.after = codes // len(self.words), codes % len(self.words)
+        pairs = self.words[self.before] * _PAIR + self.words[self.after]
+        learned = learn[self.doc].astype(float)
+        self.tables = []
+        for keys, position in ((self.words, self.tokens), (pairs, self.pair)):
+            order = np.argsort(keys, kind="stable")
+            counts = np.bincount(position, learned, len(keys)).astype(np.int64)
+            self.tables.append((keys[order], counts[order], order))
+
+    def answered(self, kind: int, answers: list) -> np.ndarray:
+        """What the partitions of a table said of each key, in the block's own order."""
+        order = self.tables[kind][2]
+        out = np.zeros(len(order), np.int64)
+        parts = [_unpack(a["parts"][0]) for a in sorted(answers, key=lambda a: a["bucket"]) if a["kind"] == kind]
+        out[order] = np.concatenate(parts)
+        return out
+
+
+def _count_keys(group: pa.Table) -> pa.Table:
+    """Total count of every key in a partition, for each block that asked.
+
+    One block per key gets the total with a minus sign: it is the one to speak for the key in
+    later sums. The first row also carries how many keys have each low count, how many there
+    are, and the sum of all counts.
+    """
+    rows = group.to_pylist()
+    keys = [_unpack(r["parts"][0], np.uint64, True) for r in rows]
+    _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    totals = np.bincount(place, np.concatenate([_unpack(r["parts"][1]) for r in rows]), len(first)).astype(np.int64)
+    known = totals[totals > 0]
+    stats = np.append(np.bincount(np.minimum(known, LAST_DISCOUNTED + 2), minlength=LAST_DISCOUNTED + 3)[1:-1],
+                      [len(known), known.sum()])
+    answers = totals[place]
+    answers[first] *= -1
+    answers = np.split(answers, np.cumsum([len(k) for k in keys])[:-1])
+    table = pa.Table.from_batches([_parcels([(r["block"], r["kind"], r["bucket"], [_pack(a)])
+                                             for r, a in zip(rows, answers)])])
+    return table.append_column("stats", pa.array([stats.tolist()] + [None] * (len(rows) - 1), pa.list_(pa.int64())))
 
 
 def good_turing(frequencies: dict[int, int]) -> dict[int, float]:
@@ -69,58 +167,102 @@ def good_turing(frequencies: dict[int, int]) -> dict[int, float]:
     return out
 
 
-@dataclass
-class KatzModel:
-    """words (word, count), pairs (before, word, log10 probability) and backoffs (before, weight)."""
-
-    words: DataFrame
-    pairs: DataFrame
-    backoffs: DataFrame
-    tokens: int
-    vocabulary: int
-
-    def word_chance(self, count: Column) -> Column:
-        """Add-one unigram probability; all unseen words share one further count."""
-        return (F.coalesce(count, F.lit(0)) + 1) / F.lit(float(self.tokens + self.vocabulary + 1))
-
-
-def train(docs: DataFrame) -> KatzModel:
-    """Count all bigrams of ``docs`` (doc_id, text) and store the model's tables."""
-    counted = materialize(bigrams(docs).groupBy("before", "word").agg(F.sum("n").alias("n")), "bigram-counts")
-    words = materialize(counted.groupBy("word").agg(F.sum("n").alias("count")), "word-counts")
-    tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequencies = {r["n"]: r["count"] for r in counted.where(F.col("n") <= LAST_DISCOUNTED + 1).groupBy(
-        "n").count().collect()}
-    discount = F.coalesce(F.create_map(*[F.lit(x) for pair in good_turing(frequencies).items() for x in pair])[
-        F.col("n").cast("int")], F.lit(1.0))
-    model = KatzModel(words, counted, counted, int(tokens), int(vocabulary))
-
-    # A word that only few others follow keeps some mass for the rest even if no count is low.
-    history = counted.join(words, "word").groupBy("before").agg(
-        F.sum("n").alias("total"), F.sum(discount * F.col("n")).alias("kept"),
-        F.sum(model.word_chance(F.col("count"))).alias("followed"))
-    scale = F.least(F.lit(1.0), (F.col("total") - 0.5) / F.col("kept"))
-    history = history.select("before", "total", scale.alias("scale"), F.log10(
-        (1 - scale * F.col("kept") / F.col("total")) / (1 - F.col("followed"))).alias("backoff"))
-    history = materialize(history, "katz-backoffs")
-    model.pairs = materialize(counted.join(history, "before").select(
-        "before", "word", F.log10(F.col("scale") * discount * F.col("n") / F.col("total")).alias("seen")), "katz-bigrams")
-    model.backoffs = history.select("before", "backoff")
-    return model
-
-
-def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
-    """doc_id, n_tokens, n_known, base_score and score of every document of ``docs``.
-
-    ``score`` is the text's log10 probability: of each token after the one before it where the
-    pair was seen, else the backoff weight times the token's own probability; a word never seen
-    as a history passes its whole mass on. ``base_score`` uses unigrams alone and ``n_known``
-    counts tokens seen in training.
+def _with_answers(blocks: DataFrame, answers: DataFrame, partitions: int) -> DataFrame:
+    """Blocks beside all answers they got, about one block per partition."""
+    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("kind", "bucket", "parts")).alias("answers"))
+    return blocks.repartition(partitions, "block").join(gathered, "block", "left")
+
+
+def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
+    """Learn from the documents where ``learned`` holds, and score every one of ``docs`` (doc_id, text).
+
+    Words are runs of other than ASCII white space, with ASCII letters in lower case; every text
+    ends with one more token, so null and empty texts have that one. Returns one row per row of
+    ``docs``: doc_id, n_tokens, n_known (tokens seen in training), train_tokens (all tokens
+    learned from), base_score (log10 probability by unigrams alone) and score, the text's log10
+    probability: of each token after the one before it where the pair was seen, else the backoff
+    weight times the token's own probability. A word never seen in training passes its whole
+    mass on.
     """
-    found = bigrams(docs).join(model.pairs, ["before", "word"], "left").join(
-        model.words, "word", "left").join(model.backoffs, "before", "left")
-    alone = F.log10(model.word_chance(F.col("count")))
-    chance = F.coalesce("seen", F.coalesce("backoff", F.lit(0.0)) + alone)
-    return found.groupBy("doc_id").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * alone).alias("base_score"), F.sum(F.col("n") * chance).alias("score"))
+    blocks = materialize(_blocks(docs, learned), "token-blocks")
+    buckets = max(1, blocks.count())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, texts in zip(*batch.columns):
+                for kind, (keys, counts, _) in enumerate(_Block(texts.as_py()).tables):
+                    yield _parcels([(number.as_py(), kind, i, [_pack(keys[s], True), _pack(counts[s])])
+                                    for i, s in enumerate(_split(keys, buckets))])
+
+    counted = materialize(blocks.mapInArrow(ask, _PARCEL).groupBy("kind", "bucket").applyInArrow(
+        _count_keys, _PARCEL + ", stats array<bigint>"), "ngram-counts")
+    stats = {r[0]: r[1:] for r in counted.where("stats is not null").groupBy("kind").agg(
+        *[F.sum(F.col("stats")[i]) for i in range(LAST_DISCOUNTED + 3)]).collect()}
+    vocabulary, tokens = stats[_WORDS][-2:] if stats else (0, 0)
+    whole = tokens + vocabulary + 1
+    discounts = good_turing({r + 1: n for r, n in enumerate(stats[_PAIRS][:-2])}) if stats else {}
+    low = np.array([0.0, *(r * (1 - d) for r, d in discounts.items()), LEAST_DISCOUNT])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Scores but for the backoff weights, and what each word's weight is made of."""
+        for batch in batches:
+            for number, texts, answers in zip(*batch.columns):
+                block, answers = _Block(texts.as_py()), answers.as_py()
+                words, pairs = np.abs(block.answered(_WORDS, answers)), block.answered(_PAIRS, answers)
+                speaks, pairs = pairs < 0, np.abs(pairs)
+                taken = low[np.minimum(pairs, LAST_DISCOUNTED + 1)]
+                alone = np.log10((words + 1) / whole)
+                seen = pairs > 0
+                chance = alone[block.after]
+                chance[seen] = np.log10((pairs - taken)[seen] / words[block.before[seen]])
+                per_doc = [np.bincount(block.doc, w, len(block.docs)) for w in (
+                    None, words[block.tokens] > 0, alone[block.tokens], chance[block.pair])]
+
+                # Per word: mass freed after it, weight of its known successors, whether it is asked for.
+                size = len(words)
+                freed = np.bincount(block.before[speaks], taken[speaks], size)
+                followed = np.bincount(block.before[speaks], words[block.after[speaks]] + 1, size).astype(np.int64)
+                back = ~seen[block.pair] & (words[block.before[block.pair]] > 0)
+                asks, n = np.unique(block.doc[back] * size + block.before[block.pair[back]], return_counts=True)
+                wanted = np.bincount(asks % size, minlength=size) > 0
+                keys, _, order = block.tables[_WORDS]
+                order = order[(followed[order] > 0) | wanted[order]]
+                keys = block.words[order]
+                place = np.zeros(size, np.int64)
+                place[order[wanted[order]]] = np.arange(wanted.sum())
+                per_doc[3] -= np.bincount(asks // size, n * np.log10(np.maximum(words, 1))[asks % size], len(block.docs))
+                results = [block.docs, *(p.astype(float) for p in per_doc), asks // size, place[asks % size], n]
+                yield _parcels([(number.as_py(), _RESULTS, -1, [_pack(p) for p in results])] + [
+                    (number.as_py(), _WORDS, i, [_pack(keys[s], True), _pack(freed[order[s]]), _pack(followed[order[s]]),
+                                                 _pack(wanted[order[s]].astype(np.int64))])
+                    for i, s in enumerate(_split(keys, buckets))])
+
+    def weigh(group: pa.Table) -> pa.Table:
+        """Log10 of freed mass over that of all words not seen next, for the words each block wants."""
+        rows = group.to_pylist()
+        keys = [_unpack(r["parts"][0], np.uint64, True) for r in rows]
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        freed, followed = (np.bincount(place, np.concatenate([_unpack(r["parts"][i], kind) for r in rows]))
+                           for i, kind in ((1, np.float64), (2, np.int64)))
+        weights = np.log10(freed / (1 - followed / whole))[place]
+        weights = np.split(weights, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.Table.from_batches([_parcels([
+            (r["block"], r["kind"], r["bucket"], [_pack(w[_unpack(r["parts"][3]) > 0])]) for r, w in zip(rows, weights)])])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parts, answers in zip(*batch.columns[1:]):
+                kinds = [np.int64] + [np.float64] * 4 + [np.int64] * 3
+                ids, size, known, base, total, doc, place, n = map(_unpack, parts.as_py(), kinds)
+                weights = np.concatenate([_unpack(a["parts"][0], np.float64) for a in sorted(
+                    answers.as_py(), key=lambda a: a["bucket"])])
+                total = total + np.bincount(doc, n * weights[place], len(ids))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(size.astype(np.int64)), pa.array(known.astype(np.int64)),
+                     pa.array(np.full(len(ids), tokens, np.int64)), pa.array(base), pa.array(total)],
+                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    scored = materialize(_with_answers(blocks, counted, buckets).mapInArrow(score, _PARCEL), "ngram-scores")
+    weights = scored.where(F.col("kind") == _WORDS).groupBy("bucket").applyInArrow(weigh, _PARCEL)
+    return _with_answers(scored.where(F.col("kind") == _RESULTS).select("block", "parts"), weights, buckets).mapInArrow(
+        finish, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -97,7 +97,5 @@ def document_language_model(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's log probability, by a model of six folds of seven of the documents."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     aside = language_id.in_fold(2, 7)
-    model = language_model.train(docs.where(~aside))
-    return language_model.score_texts(docs, model).select(
-        "doc_id", aside.alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+    return language_model.score_texts(docs, ~aside).select(
+        "doc_id", aside.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -5,7 +5,9 @@ All secrets, addresses, insults and texts below are invented for these tests.
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -158,19 +160,40 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.train(docs.where("toxic = 0")).score("zorgwump") < 0.5
 
 
-def test_katz_model_sums_to_one(spark):
+def test_katz_scores_match_brute_force(spark, monkeypatch):
     rng = random.Random(8)
-    docs = _docs(spark, [" ".join(rng.choices("abcde", [9, 5, 3, 2, 1], k=12)) for _ in range(60)] + [None, ""])
-    model = language_model.train(docs)
-    words = {r.word: r["count"] for r in model.words.collect()}
-    alone = {w: (n + 1) / (model.tokens + model.vocabulary + 1) for w, n in words.items()}
-    alone[None] = 1 / (model.tokens + model.vocabulary + 1)  # a word never seen
-    pairs = {(r.before, r.word): 10 ** r.seen for r in model.pairs.collect()}
-    for row in model.backoffs.collect():
-        total = sum(pairs.get((row.before, w), 10 ** row.backoff * p) for w, p in alone.items())
-        assert total == pytest.approx(1)
-    scores = {r.doc_id: r for r in language_model.score_texts(docs, model).collect()}
-    assert scores[60].n_tokens == scores[61].n_tokens == 1 and len(scores) == 62
+    texts = [" ".join(rng.choices("abcdeF", [9, 5, 3, 2, 1, 1], k=12)) for _ in range(90)] + [None, "", "new a new", "a a"]
+    texts = [t for t in texts for _ in range(2)]
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 100)  # several blocks, so counts must travel
+    docs = _docs(spark, texts)
+    got = {r.doc_id: r for r in language_model.score_texts(docs, docs["doc_id"] < 100).collect()}
+
+    split = [(t or "").lower().split() + ["</s>"] for t in texts]
+    words = Counter(w for t in split[:100] for w in t)
+    pairs = Counter(p for t in split[:100] for p in zip(["</s>", *t], t))
+    whole = sum(words.values()) + len(words) + 1
+    discount = language_model.good_turing(Counter(pairs.values()))
+
+    def chance(before, word):
+        alone = lambda w: (words[w] + 1) / whole
+        if before not in words:
+            return alone(word)
+        after = {w: n * discount[n] if n in discount else n - language_model.LEAST_DISCOUNT
+                 for (b, w), n in pairs.items() if b == before}
+        rest = (1 - sum(after.values()) / words[before]) / (1 - sum(map(alone, after)))
+        return after[word] / words[before] if word in after else rest * alone(word)
+
+    for before in [*words, "new"]:  # None stands for all words never seen
+        assert sum(chance(before, w) for w in [*words, None]) == pytest.approx(1)
+    assert len(got) == len(texts)
+    for i, text in enumerate(split):
+        assert (got[i].n_tokens, got[i].n_known) == (len(text), sum(w in words for w in text))
+        assert got[i].train_tokens == sum(words.values())
+        assert got[i].base_score == pytest.approx(sum(math.log10((words[w] + 1) / whole) for w in text))
+        assert got[i].score == pytest.approx(sum(math.log10(chance(*p)) for p in zip(["</s>", *text], text)))
+    assert language_model.score_texts(docs.limit(0), docs["doc_id"] < 100).count() == 0
+    untrained = language_model.score_texts(docs, docs["doc_id"] < 0).collect()
+    assert len(untrained) == len(texts) and {r.score for r in untrained} == {0.0}
 
 
 def test_quality_on_held_out_rows(spark):
