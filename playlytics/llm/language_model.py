@@ -22,14 +22,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.llm.storage import materialize
+from playlytics.llm.storage import bucketed, materialize
 
 #: Counts up to this are discounted by Good-Turing estimates.
 LAST_DISCOUNTED = 5
 #: What larger counts give up, so that every word leaves some mass for new successors.
 LEAST_DISCOUNT = 0.1
 #: Tokens from which a block is full. A task holds about one block in memory.
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 21
 #: Mixes the hashes of two words into that of their pair.
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Packed arrays that a block sends to, or gets from, one partition of a table.
@@ -167,10 +167,10 @@ def good_turing(frequencies: dict[int, int]) -> dict[int, float]:
     return out
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame, partitions: int) -> DataFrame:
-    """Blocks beside all answers they got, about one block per partition."""
+def _with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Blocks beside all answers they got."""
     gathered = answers.groupBy("block").agg(F.collect_list(F.struct("kind", "bucket", "parts")).alias("answers"))
-    return blocks.repartition(partitions, "block").join(gathered, "block", "left")
+    return blocks.join(gathered, "block")
 
 
 def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
@@ -184,7 +184,12 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     weight times the token's own probability. A word never seen in training passes its whole
     mass on.
     """
-    blocks = materialize(_blocks(docs, learned), "token-blocks")
+    with bucketed(_blocks(docs, learned), "block", "token_blocks") as blocks:
+        return _score_blocks(blocks)
+
+
+def _score_blocks(blocks: DataFrame) -> DataFrame:
+    """Count and score; what is returned no longer reads ``blocks``."""
     buckets = max(1, blocks.count())
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +267,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
                      pa.array(np.full(len(ids), tokens, np.int64)), pa.array(base), pa.array(total)],
                     ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    scored = materialize(_with_answers(blocks, counted, buckets).mapInArrow(score, _PARCEL), "ngram-scores")
+    scored = materialize(_with_answers(blocks, counted).mapInArrow(score, _PARCEL), "ngram-scores")
     weights = scored.where(F.col("kind") == _WORDS).groupBy("bucket").applyInArrow(weigh, _PARCEL)
-    return _with_answers(scored.where(F.col("kind") == _RESULTS).select("block", "parts"), weights, buckets).mapInArrow(
+    return _with_answers(scored.where(F.col("kind") == _RESULTS).select("block", "parts"), weights).mapInArrow(
         finish, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -7,6 +7,10 @@ one is then broadcast only because its files prove it small.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from playlytics.session import work_root
@@ -18,3 +22,18 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = work_root(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def bucketed(df: DataFrame, key: str, name: str) -> Iterator[DataFrame]:
+    """Store ``df`` in buckets of ``key``, so that joins on it leave these rows where they are.
+
+    The table lies in the shared warehouse and is dropped on leaving the context.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    try:
+        df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).saveAsTable(table)
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
