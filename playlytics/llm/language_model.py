@@ -5,7 +5,7 @@ word goes to the words never seen after it, in proportion to their add-one unigr
 probability, with a backoff weight that makes every word's successors sum to one exactly.
 
 A row per word pair would take many times the room of the texts. So documents travel in blocks
-of a few million tokens: a block sends each distinct word and pair once, as sorted and packed
+of about a million tokens: a block sends each distinct word and pair once, as sorted and packed
 keys, to the partition that counts them, and gets the counts back in the same order. A word
 that fills a third of the corpus is still one key per block. Keys are 64-bit hashes.
 """
@@ -29,7 +29,7 @@ LAST_DISCOUNTED = 5
 #: What larger counts give up, so that every word leaves some mass for new successors.
 LEAST_DISCOUNT = 0.1
 #: Tokens from which a block is full. A task holds about one block in memory.
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 #: Mixes the hashes of two words into that of their pair.
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Packed arrays that a block sends to, or gets from, one partition of a table.
