@@ -74,7 +74,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     aside = language_id.in_fold(0, 5)
     labels = _table(spark, tables, "labels").select("doc_id", "toxic").where(~aside)
     # The sample's size is bounded by a parameter, so texts need no shuffle to meet it.
-    model = toxicity.train(docs.where(~aside).join(F.broadcast(toxicity.sample_labels(labels)), "doc_id"))
+    sample, kept = toxicity.sample_labels(labels)
+    model = toxicity.train(docs.where(~aside).join(F.broadcast(sample), "doc_id"), kept)
     return toxicity.score_texts(docs, model).select(
         "doc_id", aside.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

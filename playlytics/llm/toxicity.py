@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.llm.characters import PIECE_CHARS, letter_pieces
@@ -154,37 +154,38 @@ def _fit_layer(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> n
     return w
 
 
-def sample_labels(labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
-    """About ``per_label`` rows of each label (doc_id, toxic), chosen by id before texts are joined."""
-    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
-    return labels.where(_draw() < _share(sizes, per_label))
-
-
-def _draw() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-
+def sample_labels(labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> tuple[DataFrame, dict[int, float]]:
+    """About ``per_label`` rows of each label of ``labels`` (doc_id, toxic), and the share kept of each.
 
-def _share(sizes: dict[int, int], per_label: int) -> Column:
-    return F.when(F.col("toxic") == 1, min(1.0, per_label / sizes.get(1, 1))).otherwise(
-        min(1.0, per_label / sizes.get(0, 1)))
+    Rows are chosen by id, so this can be done before texts are joined.
+    """
+    labels = labels.withColumn("toxic", F.col("toxic").cast("int")).where("toxic in (0, 1)")
+    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    kept = {label: min(1.0, per_label / size) for label, size in sizes.items()}
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    share = F.when(F.col("toxic") == 1, kept.get(1, 1.0)).otherwise(kept.get(0, 1.0))
+    return labels.where(draw < share), kept
 
 
-def train(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
+def train(docs: DataFrame, kept: dict[int, float] | None = None) -> ToxicityModel:
     """Fit a model to ``docs`` (doc_id, text, toxic 0/1).
 
+    If ``docs`` are already a sample, ``kept`` is the share that ``sample_labels`` kept of each
+    label; otherwise they are sampled here. Scores are chances among all labelled documents.
+
     Words that stand far more often in toxic than in clean texts are the toxic examples; the
     clean ones are the words most used in clean texts and others at random. One half of a bounded sample gives the
     words, the other half fits the layer over whole texts, so that it sees how words unseen in
     training behave. Null labels are left out. If either label is missing, every text scores
     as clean.
     """
-    labelled = docs.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    sizes = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    sample = docs.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    if kept is None:
+        sample, kept = sample_labels(sample)
     model = ToxicityModel(np.zeros(CLASSES ** 3, np.float32), -1.0)
-    if len(sizes) < 2:
+    if len(kept) < 2:
         return model
-    sample = labelled.where(_draw() < _share(sizes, per_label)).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
+    sample = sample.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
 
     # A text that is repeated counts once, or all its words would seem toxic.
     texts = sample.where("half = 0").dropDuplicates(["text"])
@@ -220,7 +221,6 @@ def train(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
     if len({r[1] for r in rows}) == 2:
         # Clean rows are drawn more thinly than toxic ones where they are many; weigh them back.
         model.layer = _fit_layer(np.array([r[0] for r in rows]), np.array([r[1] for r in rows], float))
-        kept = {k: min(1.0, per_label / n) for k, n in sizes.items()}
         model.layer[0] += np.log(kept[0] / kept[1])
     return model
 

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from playlytics.llm import (decontaminate, language_id, language_model, mixing, private_data, quality,
-                            secret_scan, simhash, toxicity, vector_duplicates)
+                            queries, secret_scan, simhash, toxicity, vector_duplicates)
 from playlytics.llm.components import connected_components
 from playlytics.llm.fm_index import FmIndex
 from playlytics.session import work_root
@@ -160,6 +160,21 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.train(docs.where("toxic = 0")).score("zorgwump") < 0.5
 
 
+def test_toxicity_scores_are_chances_however_many_clean_labels(spark, tmp_path):
+    rng = random.Random(11)
+    documents, labels = [], []
+    for i in range(11000):
+        toxic = int(i % 11 == 0)
+        # One clean document in five quotes the insult too, so its presence leaves real doubt.
+        insult = ["zorgwump"] if toxic or rng.random() < 0.2 else []
+        documents.append((i, " ".join(_words(rng, 12).split() + insult)))
+        labels.append((i, toxic))
+    spark.createDataFrame(documents, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    scores = [r.score for r in queries.document_toxicity(spark, str(tmp_path)).collect()]
+    assert sum(scores) / len(scores) == pytest.approx(1 / 11, rel=0.15)
+
+
 def test_katz_scores_match_brute_force(spark, monkeypatch):
     rng = random.Random(8)
     texts = [" ".join(rng.choices("abcdeF", [9, 5, 3, 2, 1, 1], k=12)) for _ in range(90)] + [None, "", "new a new", "a a"]
