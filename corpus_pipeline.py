@@ -3,11 +3,14 @@
 Each stage takes (spark, docs, tables) and returns the documents it keeps, with the columns of
 ``docs``; the last one adds how often each document is repeated. ``run`` stores every stage's
 result before the next one reads it, so a lost executor never repeats an earlier stage.
+
+Every row is a document of its own, also where ids are null or repeated. So stages that join
+findings back to documents do it on row numbers, stored with the documents first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.llm import decontaminate, language_id, mixing, private_data, simhash
@@ -17,43 +20,67 @@ from playlytics.llm.storage import materialize
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own in ``_row`` for every row, stored so that it stays."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Row numbers in place of ids, and texts, for operators that tell documents apart by id."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _draw_key() -> Column:
+    """What random draws depend on: the same in every run, and different where ids are not."""
+    return F.xxhash64("doc_id", "text")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Set ``lang`` to the identified language; documents without a recognised one go."""
-    model = language_id.train(docs)
+    model = language_id.train(docs.select(_draw_key().alias("doc_id"), "text", "lang"))
     found = language_id.identify(docs, model, carry=tuple(docs.columns), names=("_language", "_certainty"))
     known = (F.col("_language") != language_id.UNKNOWN) & (F.col("_certainty") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).withColumn("lang", F.col("_language")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id stays."""
-    found = simhash.near_duplicates(docs, shingle=3, distance=2)
-    extra = materialize(found.where("doc_id != component_id").select("doc_id"), "near-copies")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies, the document with the smallest id stays; null ids come last."""
+    rows = _numbered(docs)
+    found = simhash.near_duplicates(_by_row(rows), shingle=3, distance=2)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    groups = materialize(groups, "near-copy-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("_row"))
+    extra = materialize(groups.join(first, "_row", "left_anti").select("_row"), "near-copies")
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that repeat benchmark items in a twentieth of their words or more go."""
-    found = decontaminate.find_contamination(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    dirty = materialize(found.where(decontaminate.is_contaminated()).select("doc_id"), "contaminated")
-    return docs.join(dirty, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    found = decontaminate.find_contamination(_by_row(rows), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    dirty = materialize(found.where(decontaminate.is_contaminated()).select(F.col("doc_id").alias("_row")), "contaminated")
+    return rows.join(dirty, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Personal data in texts is replaced by its kind in brackets; ``n_chars`` follows."""
-    found = private_data.find_private(docs).where(F.size("spans") > 0)
-    found = materialize(found.select("doc_id", F.col("spans").alias("_private")), "private-spans")
+    rows = _numbered(docs)
+    found = private_data.find_private(_by_row(rows)).where(F.size("spans") > 0)
+    found = materialize(found.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_private")), "private-spans")
     spans = F.coalesce("_private", F.array().cast(found.schema["_private"].dataType))
-    masked = docs.join(found, "doc_id", "left").withColumn("text", private_data.mask_spans(F.col("text"), spans))
+    masked = rows.join(found, "_row", "left").withColumn("text", private_data.mask_spans(F.col("text"), spans))
     size = F.when(F.col("_private").isNull(), F.col("n_chars")).otherwise(F.length("text"))
     return masked.withColumn("n_chars", size.cast("bigint")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that the mix takes, with ``copies``: how often each one is repeated."""
-    mix = mixing.mix_sources(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
-    taken = materialize(mix.where("copies > 0").select("doc_id", "copies"), "mix-copies")
-    return docs.drop("copies").join(taken, "doc_id")
+    rows = _numbered(docs)
+    mix = mixing.mix_sources(rows.select(F.col("_row").alias("doc_id"), "source", _draw_key().alias("key"),
+                                         mixing.word_count(F.col("text")).alias("size")), draw_by="key")
+    taken = materialize(mix.where("copies > 0").select(F.col("doc_id").alias("_row"), "copies"), "mix-copies")
+    return rows.drop("copies").join(taken, "_row").drop("_row")
 
 
 STAGES = [

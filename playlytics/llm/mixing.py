@@ -50,16 +50,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
-                most: float = 2.0, seed: int = 17) -> DataFrame:
+                most: float = 2.0, seed: int = 17, draw_by: str = "doc_id") -> DataFrame:
     """One row per document of ``docs`` (doc_id, source, size): how much of it the mix takes.
 
     Returns doc_id, source, size, source_size, target, copies and taken (copies times size).
     Within a source, documents are taken in rank order while their words fit what is left of
     the target; then the one document whose size best closes the remaining gap is added. The
-    draw depends only on doc_id and ``seed``, so reruns agree. Documents of size 0 may be taken
+    draw depends only on the column ``draw_by`` and ``seed``, so reruns agree. Documents of size 0 may be taken
     but add no words; null sources form one source; an empty table gives an empty mix.
     """
-    docs = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"))
+    docs = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
+                       F.xxhash64(draw_by, F.lit(seed)).alias("draw"))
     docs = materialize(docs, "mix-sizes")
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(sizes, weights, share, most)
@@ -69,7 +70,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), s
     plan = materialize(plan, "mix-plan")
 
     chance = F.col("rest") / F.col("source_size")
-    draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
+    draw = (F.pmod("draw", F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     odds = (draw / (1 - draw)) / (chance / (1 - chance))
     ranked = _with_source(docs, plan).withColumn(
         "rank", F.when(F.col("rest") > 0, odds / (1 + odds))).withColumn(

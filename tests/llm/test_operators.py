@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from playlytics.llm import (decontaminate, language_id, language_model, mixing, private_data, quality,
                             queries, secret_scan, simhash, toxicity, vector_duplicates)
 from playlytics.llm.components import connected_components
@@ -237,3 +238,23 @@ def test_vector_links_match_brute_force(spark):
     assert links.sum() >= 0.9 * (near.sum() - len(rows))
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(rows), len(got)))
     assert got[55].component_id == 0 and not got[55].kept
+
+
+def test_pipeline_keeps_documents_with_null_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(12)
+    text = lambda: _words(rng, 40)
+    item, copied = text(), text()
+    rows = [(i, text()) for i in range(100, 160)]
+    rows += [(None, text()), (None, text()), (7, text()), (7, text())]
+    private = [(None, text()), (8, text()), (8, text())]
+    copies = [(9, copied), (9, copied), (None, copied), (None, item), (7, item)]
+    documents = [*rows, *[(i, f"{t} jo@example.com") for i, t in private], *copies]
+    documents = [(i, t, "xx", "web", len(t)) for i, t in documents]
+    documents += [(i, _words(rng, 40, "rstuvwxyz"), "yy", "web", 1) for i in range(200, 260)]
+    spark.createDataFrame(documents, "doc_id bigint, text string, lang string, source string, n_chars bigint"
+                          ).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path)).where("lang = 'xx'").collect()
+    expected = [*rows, *[(i, f"{t} [EMAIL]") for i, t in private], (9, copied)]
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(expected)
+    assert all(r.copies in (1, 2) and r.n_chars == len(r.text) for r in got)
