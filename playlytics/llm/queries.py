@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlytics.llm import (decontaminate, language_id, language_model, mixing, private_data, quality,
-                             secret_scan, simhash, toxicity, vector_duplicates)
+from playlytics.llm import (decontaminate, hard_negatives, language_id, language_model, mixing, packing,
+                             private_data, quality, secret_scan, simhash, token_alignment, toxicity,
+                             vector_duplicates)
 from playlytics.llm.spans import count_kind, spans_text
+from playlytics.llm.vocabulary import default_path
 from playlytics.session import work_root
 
 
@@ -100,3 +102,30 @@ def document_language_model(spark: SparkSession, tables: str) -> DataFrame:
     aside = language_id.in_fold(2, 7)
     return language_model.score_texts(docs, ~aside).select(
         "doc_id", aside.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies, byte-level BPE and sentence pieces, overlap in every document."""
+    return token_alignment.align_tokenizers(_table(spark, tables, "documents").select("doc_id", "text"),
+                                            default_path("byte_bpe_50k.json"), default_path("piece_bpe_32k.model"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, with a seventh of the labels moved on by one.
+
+    Components are rounded down to 256ths, so that scores are exact integers.
+    """
+    vectors = _table(spark, tables, "embeddings").where(F.forall("embedding", lambda x: F.coalesce(
+        ~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.select(
+        F.col("vec_id").alias("item_id"), label.alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"),
+        (F.col("vec_id") % 50 == 0).alias("is_anchor")))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document's tokens stand in training sequences of 1024, with a checksum of each piece."""
+    pieces = packing.pack_documents(_table(spark, tables, "documents").select("doc_id", "text"),
+                                    default_path("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
