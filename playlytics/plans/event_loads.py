@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from playlytics import schemas
 from playlytics.functions import parse_event_time, utc_date, written_date
 from playlytics.operators.curate import curate_events, timestamp_rejects
+from playlytics.plans import compaction
 from playlytics.plans import lake as lk
 from playlytics.plans.catalog import register_event_partitions
 from playlytics.sources.event_pages import counted_pages, page_objects, request_audit
@@ -93,6 +94,7 @@ def backfill(spark: SparkSession, raw: DataFrame, lake: lk.Lake, table: str | No
     Replaces the table, quarantines lines whose time does not parse, and registers every
     partition written when a catalog ``table`` is given.
     """
+    compaction.finish(spark, lake)
     lk.write_curated(curate_events(raw), lake, replace_all=True)
     lk.write_rejects(timestamp_rejects(raw), lake, "events")
     days = sorted(r.event_date for r in
@@ -166,6 +168,7 @@ def rebuild_dates(spark: SparkSession, lake: lk.Lake, dates: list) -> None:
     """Recompute the curated rows of the given UTC dates from every raw folder holding them."""
     if not dates:
         return
+    compaction.finish(spark, lake)
     index = lk.read_landings(spark, lake).where(F.col("utc_date").isin(dates))
     sources = sorted({r.event_date for r in index.select("event_date").distinct().collect()})
     present = {r.utc_date for r in index.where(F.col("rows") > 0)

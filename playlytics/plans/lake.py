@@ -6,6 +6,7 @@ Under one root folder:
 * ``index/landings/event_date=D/`` rows per (landed day, UTC day): which raw folders hold
   the events of a UTC date, so a reload re-reads only those folders
 * ``curated/events/event_date=D/`` curated events as Parquet, one folder per UTC day
+* ``curated/compacted/event_date=D/`` copies of days whose folder is being replaced
 * ``rejects/SOURCE/slot=D/``     raw lines whose time does not parse, by landed day
 * ``raw/media/media_id=M/``       one JSON record per stored media
 * ``curated/media_info/``         the curated media dimension as Parquet
@@ -48,6 +49,10 @@ class Lake:
     def curated_events(self) -> str:
         return f"{self.root}/curated/events"
 
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/curated/compacted"
+
     def rejects(self, source: str) -> str:
         return f"{self.root}/rejects/{source}"
 
@@ -218,9 +223,32 @@ def clear_curated_days(spark: SparkSession, lake: Lake, days: list) -> None:
          .parquet(f"{lake.curated_events}/event_date={day.isoformat()}"))
 
 
+ASIDE_SCHEMA = "event_date DATE, table_name STRING"
+
+
+def days_aside(spark: SparkSession, lake: Lake) -> tuple[list, str | None]:
+    """Days to be read from their copies, as their folders are being replaced, and the catalog
+    table that is to follow, if any."""
+    path = f"{lake.state}/days_aside"
+    if not _exists(spark, path):
+        return [], None
+    rows = spark.read.schema(ASIDE_SCHEMA).parquet(path).collect()
+    return sorted(r.event_date for r in rows), rows[0].table_name if rows else None
+
+
+def set_days_aside(spark: SparkSession, lake: Lake, days: list, table: str | None = None) -> None:
+    """Turn readers to the copies of exactly these days, by one file that appears or goes."""
+    (spark.createDataFrame([(day, table) for day in days], ASIDE_SCHEMA).coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").parquet(f"{lake.state}/days_aside"))
+
+
 def read_curated(spark: SparkSession, lake: Lake) -> DataFrame:
-    return (spark.read.schema(schemas.CURATED_EVENTS).parquet(lake.curated_events)
-            .select(schemas.CURATED_EVENT_COLUMNS))
+    read = lambda path: spark.read.schema(schemas.CURATED_EVENTS).parquet(path).select(schemas.CURATED_EVENT_COLUMNS)
+    events, (aside, _) = read(lake.curated_events), days_aside(spark, lake)
+    if not aside:
+        return events
+    moved = F.col("event_date").isin(aside)
+    return events.where(~moved).unionByName(read(lake.compacted).where(moved))
 
 
 # --- quarantines -----------------------------------------------------------------------
