@@ -83,9 +83,14 @@ VIEWS = {
 }
 
 
-def register_event_partitions(spark: SparkSession, table: str) -> None:
-    """Register every day folder of the events table that is not registered yet."""
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+def register_event_partitions(spark: SparkSession, table: str, days: list | None = None) -> None:
+    """Register the folders of ``days`` in the events table, or every one that is not registered yet."""
+    if days is None:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    elif days:
+        parts = " ".join(f"PARTITION (event_date = DATE '{day}')" for day in days)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
+        spark.catalog.refreshTable(table)
 
 
 def _location(spark: SparkSession, table: str) -> str | None:

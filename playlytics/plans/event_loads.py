@@ -75,7 +75,12 @@ def bulk_load(spark: SparkSession, pages: DataFrame, lake: lk.Lake) -> BulkLoadR
     days = [r.event_date for r in good.select("event_date").distinct().collect()]
     landed = lk.read_raw(spark, lake, days)
     lk.write_landings(landed, lake)
-    lk.write_rejects(timestamp_rejects(bad), lake, "bulk_load", mode="append")
+    with lk.staging(spark, lake) as stage:
+        # Requests loaded again replace their own quarantined rows and leave those of others.
+        others = lk.read_rejects(spark, lake, "bulk_load").join(
+            undated.select("media_id").distinct(), "media_id", "left_anti").drop("slot")
+        rejects = stage(others.unionByName(timestamp_rejects(bad), allowMissingColumns=True), "rejects")
+        lk.replace_rejects(spark, rejects, ["undated"], lake, "bulk_load")
     per_day = landed.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
     return BulkLoadResult(landed, per_day, bad.drop("event_date"))
 
@@ -157,7 +162,7 @@ def daily_load(spark: SparkSession, pages: DataFrame, lake: lk.Lake, run_date: d
         lk.write_landings(lk.read_raw(spark, lake, [day]), lake)
     rebuild_dates(spark, lake, affected)
     if table:
-        register_event_partitions(spark, table)
+        register_event_partitions(spark, table, affected)
     if maintain:
         maintain(affected)
     lk.end_change(spark, lake)

@@ -8,6 +8,7 @@ Under one root folder:
 * ``curated/events/event_date=D/`` curated events as Parquet, one folder per UTC day
 * ``curated/compacted/event_date=D/`` copies of days whose folder is being replaced
 * ``rejects/SOURCE/slot=D/``     raw lines whose time does not parse, by landed day
+* ``rejects/broken_lines/event_date=D/`` raw lines that are no whole JSON object, as text
 * ``raw/media/media_id=M/``       one JSON record per stored media
 * ``curated/media_info/``         the curated media dimension as Parquet
 
@@ -22,7 +23,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,21 +108,48 @@ def write_raw_days(raw: DataFrame, lake: Lake, with_sources: bool = False) -> No
      .json(lake.raw_events))
 
 
+def read_raw_lines(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every line of the raw tree as text, with its landed day."""
+    return spark.read.schema("line STRING, event_date DATE").text(lake.raw_events)
+
+
+def whole_object(line: Column, fields: list[T.StructField]) -> Column:
+    """``fields`` of a line that is one whole JSON object; NULL for any other line.
+
+    A line cut short, two glued together, or text after the object make it no whole object. The
+    brackets let the parser see these; on its own it stops at the first object's end. Values are
+    read as text first, so one of the wrong type costs only itself.
+    """
+    texts = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in fields]))
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), texts, {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found[0])
+
+
+def _read_objects(spark: SparkSession, lake: Lake, fields: list[T.StructField]) -> DataFrame:
+    objects = read_raw_lines(spark, lake).select(whole_object(F.col("line"), fields).alias("o"), "event_date")
+    return objects.where(F.col("o").isNotNull()).select(
+        *[F.col("o")[f.name].try_cast(f.dataType).alias(f.name) for f in fields], "event_date")
+
+
 def read_raw(spark: SparkSession, lake: Lake, days: list | None = None) -> DataFrame:
-    """The raw tree as rows with their landed day; ``days`` prunes the folders read."""
-    schema = T.StructType(schemas.RAW_EVENT_LINE.fields
-                          + [T.StructField("event_date", T.DateType())])
-    df = spark.read.schema(schema).json(lake.raw_events).select(schemas.RAW_EVENT_COLUMNS)
+    """The raw tree as rows with their landed day; ``days`` prunes the folders read.
+
+    Broken lines give no row; ``broken_lines`` returns their text.
+    """
+    df = _read_objects(spark, lake, schemas.RAW_EVENT_LINE.fields).select(schemas.RAW_EVENT_COLUMNS)
     if days is not None:
         df = df.where(F.col("event_date").isin(list(days)))
     return df
 
 
+def broken_lines(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Lines of the raw tree that are no whole JSON object, unchanged, with their landed day."""
+    return read_raw_lines(spark, lake).where(whole_object(F.col("line"), schemas.RAW_EVENT_LINE.fields).isNull())
+
+
 def read_raw_with_sources(spark: SparkSession, lake: Lake, days: list) -> DataFrame:
     """Raw rows of ``days`` with the API response each came from (NULL for other lines)."""
-    schema = T.StructType(schemas.RAW_EVENT_LINE.fields + SOURCE_FIELDS
-                          + [T.StructField("event_date", T.DateType())])
-    return (spark.read.schema(schema).json(lake.raw_events)
+    return (_read_objects(spark, lake, schemas.RAW_EVENT_LINE.fields + SOURCE_FIELDS)
             .where(F.col("event_date").isin(list(days)))
             .select(*schemas.RAW_EVENT_COLUMNS, *SOURCE_COLUMNS))
 

@@ -91,6 +91,12 @@ def loadable_days(pages: DataFrame) -> list:
     return sorted(r.start_date for r in days.where("ok = 1").collect())
 
 
+def next_run_date(pages: DataFrame) -> dt.date | None:
+    """The run date that loads the latest loadable day; None without such a day."""
+    days = loadable_days(pages)
+    return days[-1] + dt.timedelta(days=1) if days else None
+
+
 def requested_days(pages: DataFrame) -> list:
     return sorted(r.start_date for r in pages.where(F.col("start_date").isNotNull())
                   .select("start_date").distinct().collect())
@@ -98,13 +104,13 @@ def requested_days(pages: DataFrame) -> list:
 
 def events_daily_load(spark: SparkSession, tables_dir: str,
                       run_date: dt.date | None = None) -> DataFrame:
-    """Daily load of the day before ``run_date`` (by default the latest loadable day);
+    """Daily load of the day before ``run_date`` (by default the latest loadable day, if any);
     returns the curated events table afterwards."""
     pages = tables.event_pages(spark, tables_dir)
-    if run_date is None:
-        run_date = loadable_days(pages)[-1] + dt.timedelta(days=1)
+    run_date = run_date or next_run_date(pages)
     lake = seeded_lake(spark, tables_dir, "events_daily_load")
-    event_loads.daily_load(spark, pages, lake, run_date, _events_table(spark, lake))
+    if run_date:
+        event_loads.daily_load(spark, pages, lake, run_date, _events_table(spark, lake))
     return lk.read_curated(spark, lake)
 
 

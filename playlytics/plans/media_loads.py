@@ -16,7 +16,9 @@ from playlytics.plans import lake as lk
 
 
 def read_store(spark: SparkSession, lake: lk.Lake) -> DataFrame:
-    """The stored raw media records."""
+    """The stored raw media records; none before the first ingest."""
+    if not lk._exists(spark, lake.raw_media):
+        return spark.createDataFrame([], schemas.MEDIA_RECORD)
     return (spark.read.schema(schemas.MEDIA_RECORD).json(lake.raw_media)
             .select(schemas.MEDIA_RECORD_COLUMNS))
 
@@ -32,6 +34,12 @@ def seed_store(records: DataFrame, lake: lk.Lake) -> None:
     _write_store(records, lake.raw_media)
 
 
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Media records from files of one JSON document each, which may be indented over many lines."""
+    return spark.read.schema(schemas.MEDIA_RECORD).option("multiLine", True).option(
+        "recursiveFileLookup", True).json(path).select(schemas.MEDIA_RECORD_COLUMNS)
+
+
 def ingest(spark: SparkSession, fetches: DataFrame, channels: DataFrame, lake: lk.Lake) -> DataFrame:
     """Apply every ingest run to the store; returns the store afterwards.
 

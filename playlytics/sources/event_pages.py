@@ -9,7 +9,7 @@ counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.functions import int_div
@@ -21,20 +21,27 @@ PAGE_KEY = ["media_id", "start_date", "page"]
 REQUEST_KEY = ["media_id", "start_date"]
 
 
-def _latest(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("http_status") == OK).groupBy(*PAGE_KEY).agg(
-        F.max(F.struct("fetched_at", "per_page", "body")).alias("r"))
+def _objects() -> Column:
+    """The event objects of a response, NULL if its body is no whole JSON array."""
+    return F.when(F.ltrim("body").startswith("["), F.from_json("body", PAGE_BODY, {"mode": "PERMISSIVE"}))
+
+
+def _latest(pages: DataFrame, *values: str) -> DataFrame:
+    """``values`` of the latest response of every page that succeeded with a readable body."""
+    answer = F.when(F.col("objects").isNotNull(), F.struct("fetched_at", *values))
+    return (pages.where(F.col("http_status") == OK).withColumn("objects", _objects())
+            .groupBy(*PAGE_KEY).agg(F.max(answer).alias("r")).where(F.col("r").isNotNull()))
 
 
 def counted_pages(pages: DataFrame) -> DataFrame:
     """The latest successful response of every (media, start_date, page), parsed.
 
-    Adds ``objects``, the parsed event objects, and ``n_objects``.
+    Adds ``objects``, the parsed event objects, and ``n_objects``. A response that was cut off
+    or holds no JSON array counts as failed, whatever its status, so its request stays
+    incomplete until the page is fetched again.
     """
-    parsed = _latest(pages).select(*PAGE_KEY, F.col("r.fetched_at").alias("fetched_at"),
-                           F.col("r.per_page").alias("per_page"),
-                           F.from_json(F.col("r.body"), PAGE_BODY).alias("objects"))
-    return parsed.withColumn("n_objects", F.coalesce(F.size("objects"), F.lit(0)))
+    return _latest(pages, "per_page", "objects").select(
+        *PAGE_KEY, "r.fetched_at", "r.per_page", "r.objects", F.size("r.objects").alias("n_objects"))
 
 
 def page_objects(counted: DataFrame) -> DataFrame:
@@ -85,7 +92,7 @@ def field_drift(pages: DataFrame) -> DataFrame:
     Objects without a field that occurs on any day count as 'missing'. The field names, a
     handful set by the API, are the only thing read back while the job is built.
     """
-    objects = _latest(pages).select("start_date", F.explode(
+    objects = _latest(pages, "body").select("start_date", F.explode(
         F.try_parse_json("r.body").cast("array<map<string,variant>>")).alias("o"))
     kind = F.schema_of_variant("value")
     json_type = (F.when(F.col("value").isNull() | (kind == "VOID"), "null")

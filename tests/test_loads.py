@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 
 import pytest
@@ -13,10 +14,10 @@ from playlytics.operators import engagement
 from playlytics.operators.media import MEDIA_INGEST_SQL
 from playlytics.plans.event_loads import EVENTS_BULK_LOAD_SQL
 from playlytics.operators.curate import curate_events
-from playlytics.plans import catalog, erasure, event_loads, jobs, lake_jobs, refresh
+from playlytics.plans import catalog, erasure, event_loads, jobs, lake_jobs, media_loads, refresh
 from playlytics.plans import lake as lk
 from playlytics.schemas import ERASURE_REQUESTS, EVENT_PAGES, RAW_EVENTS
-from playlytics.sources import tables
+from playlytics.sources import event_pages, tables
 from tests.compare import assert_same_rows
 
 
@@ -52,6 +53,43 @@ def test_bulk_load_fails_without_writing_when_a_request_is_incomplete(spark):
     assert not os.path.exists(_local_path(lake.raw_events))
 
 
+def test_an_unreadable_response_makes_its_request_incomplete(spark):
+    # Made-up responses, deliberately corrupted: cut off, no JSON, an object in place of an array.
+    good = '[{"event_key":"k1","received_at":"2024-01-01T00:00:00Z"}]'
+    ts = dt.datetime(2024, 1, 5)
+    bodies = {"cut": good[:-9], "cut2": good[:-1], "html": "<html>", "object": '{"error":"busy"}', "null": "null",
+              "empty": "", "fine": good, "none": "[]"}
+    rows = [(m, None, None, 1, 2, ts, 200, body) for m, body in bodies.items()]
+    rows += [("again", None, None, 1, 2, ts, 200, good), ("again", None, None, 1, 2, ts + dt.timedelta(hours=1), 200, "[{")]
+    audit = event_pages.request_audit(spark.createDataFrame(rows, EVENT_PAGES)).collect()
+    assert {r.media_id: r.events for r in audit if r.complete} == {"fine": 1, "none": 0, "again": 1}
+    assert len(audit) == 9
+
+
+def test_a_repeated_bulk_load_leaves_the_quarantine_as_it_was(spark):
+    # Made-up responses; "x" is no time.
+    body = '[{"event_key":"k1","received_at":"2024-01-01T00:00:00Z"},{"event_key":"k2","received_at":"x"}]'
+    page = lambda media: spark.createDataFrame([(media, None, None, 1, 5, dt.datetime(2024, 1, 5), 200, body)], EVENT_PAGES)
+    lake = lake_jobs.new_lake(spark, "bulk_twice")
+    for media in ("m1", "m2", "m1"):
+        event_loads.bulk_load(spark, page(media), lake)
+    kept = [(r.media_id, r.event_key, r.reason) for r in lk.read_rejects(spark, lake, "bulk_load").collect()]
+    assert sorted(kept) == [("m1", "k2", "unparseable"), ("m2", "k2", "unparseable")]
+
+
+def test_first_media_ingest_and_indented_documents(spark, small_dir, tmp_path):
+    lake = lake_jobs.new_lake(spark, "media_first")
+    assert media_loads.read_store(spark, lake).count() == 0
+    stored = media_loads.ingest(spark, tables.media_fetches(spark, small_dir), tables.channel_map(spark, small_dir), lake)
+    assert stored.count() > 0
+    lines = media_loads.curate(spark, lake).collect()
+    for i, record in enumerate(stored.collect()):
+        (tmp_path / f"{i}.json").write_text(json.dumps(record.asDict(), indent=2, ensure_ascii=False), encoding="utf-8")
+    other = lake_jobs.new_lake(spark, "media_documents")
+    media_loads.seed_store(media_loads.read_documents(spark, str(tmp_path)), other)
+    assert sorted(map(repr, media_loads.curate(spark, other).collect())) == sorted(map(repr, lines))
+
+
 def _expected_after_daily(spark, tables_dir, day):
     raw = tables.raw_events(spark, tables_dir)
     new_rows = event_loads.daily_rows(tables.event_pages(spark, tables_dir), day)
@@ -187,7 +225,6 @@ def test_erasure_requests_apply_in_order_up_to_their_time(spark):
 
 def test_media_ingest_leaves_unchanged_media_files_alone(spark, small_dir):
     lake = lake_jobs.new_lake(spark, "media_files_test")
-    from playlytics.plans import media_loads
     media_loads.seed_store(tables.media_stored(spark, small_dir), lake)
     store = _local_path(lake.raw_media)
     before = {p: os.path.getmtime(p) for p in glob.glob(f"{store}/media_id=*/*.json")}
