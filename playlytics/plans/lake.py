@@ -109,8 +109,11 @@ def write_raw_days(raw: DataFrame, lake: Lake, with_sources: bool = False) -> No
 
 
 def read_raw_lines(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Every line of the raw tree as text, with its landed day."""
-    return spark.read.schema("line STRING, event_date DATE").text(lake.raw_events)
+    """Every line of the raw tree as text, with its landed day; none in a new lake."""
+    schema = "line STRING, event_date DATE"
+    if not raw_tree_exists(spark, lake):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).text(lake.raw_events)
 
 
 def whole_object(line: Column, fields: list[T.StructField]) -> Column:
@@ -234,6 +237,18 @@ def write_by_day(rows: DataFrame, path: str) -> None:
     _writer(_spread(rows, "event_date"), "overwrite", dynamic=False).partitionBy("event_date").parquet(path)
 
 
+def replace_days(spark: SparkSession, rows: DataFrame, days: list, path: str) -> None:
+    """Let the partitions ``days`` of a table by ``event_date`` hold exactly ``rows``."""
+    rows = rows.where(F.col("event_date").isin(days))
+    _writer(_spread(rows, "event_date"), "overwrite", dynamic=True).partitionBy("event_date").parquet(path)
+    present = {r.event_date for r in rows.select("event_date").distinct().collect()}
+    empty = spark.createDataFrame([], rows.drop("event_date").schema)
+    for day in set(days) - present:
+        folder = f"{path}/event_date={day}"
+        if _exists(spark, folder):
+            empty.write.mode("overwrite").parquet(folder)
+
+
 # --- curated events ------------------------------------------------------------------
 
 def write_curated(events: DataFrame, lake: Lake, replace_all: bool) -> None:

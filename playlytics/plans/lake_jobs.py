@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.operators import engagement, media_versions
-from playlytics.plans import catalog, erasure, event_loads, jobs, media_loads, refresh
+from playlytics.plans import catalog, erasure, event_loads, jobs, media_loads, refresh, report_updates
 from playlytics.plans import lake as lk
 from playlytics.session import use_utc, work_root
 from playlytics.sources import tables
@@ -202,6 +202,18 @@ def engagement_incremental_refresh(spark: SparkSession, tables_dir: str,
     return refresh.read_media_daily(spark, lake)
 
 
+def reports_daily_update(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Store the dashboard reports, run a daily load (by default of the latest requested day),
+    update the reports from the changed days alone; returns the report lines that moved."""
+    pages = tables.event_pages(spark, tables_dir)
+    run_date = run_date or requested_days(pages)[-1] + dt.timedelta(days=1)
+    lake = seeded_lake(spark, tables_dir, "reports_daily_update")
+    media = spark.read.parquet(lake.media_info)
+    report_updates.store_days(spark, lake)
+    report_updates.store_reports(spark, lake, media, NAMESPACE)
+    return report_updates.update_reports(spark, pages, lake, run_date, media, NAMESPACE)
+
+
 def erasure_requests_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Work through the log of erasure requests: remove each visitor's data up to the request
     from every stored table; returns what went per request, without naming visitors."""
