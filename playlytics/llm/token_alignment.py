@@ -37,6 +37,7 @@ class PieceModel:
         pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
         self.tokens = [bytes([int(p[3:5], 16)]) if self._model.is_byte(i) else p.replace("▁", " ").encode()
                        for i, p in enumerate(pieces)]
+        self.lengths = np.array([len(t) for t in self.tokens])
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self._model.encode(text), np.int64)
@@ -54,6 +55,12 @@ def same_bytes(bpe_path: str, pieces_path: str) -> np.ndarray:
     return np.array([ids.get(token, -1) for token in load_byte_bpe(bpe_path).tokens], np.int64)
 
 
+@cache
+def _digits(most: int) -> np.ndarray:
+    """The decimal digits of the numbers up to ``most``, one row each, padded with zero bytes."""
+    return np.array([str(i) for i in range(most + 1)], "S").view(np.uint8).reshape(most + 1, -1)
+
+
 @dataclass
 class Alignment:
     """Ids of both tokenizers for one text, and the group that each id belongs to."""
@@ -62,20 +69,26 @@ class Alignment:
     b: np.ndarray
     a_group: np.ndarray
     b_group: np.ndarray
-    links: np.ndarray  # one row per link: id of the first, id of the second
+    links: np.ndarray  # per link, the first id times 2**32 plus the second
 
-    def digest(self) -> str:
-        """SHA-256 of the groups as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+    def digest(self, most: int) -> str:
+        """SHA-256 of the groups as ``a1,a2|b1;a3|b2,b3``; empty without tokens.
+
+        ``most`` is the greatest id of either vocabulary.
+        """
         if not len(self.a):
             return ""
-        ids, side = np.concatenate([self.a, self.b]), np.repeat([0, 1], [len(self.a), len(self.b)])
-        place = 2 * np.concatenate([self.a_group, self.b_group]) + side
-        order = np.argsort(place, kind="stable")
-        place = place[order]
-        last = np.append(place[1:] != place[:-1], True)
-        marks = np.where(last, np.where(place % 2 == 0, "|", ";"), ",").tolist()
-        text = "".join([f"{i}{mark}" for i, mark in zip(ids[order].tolist(), marks)])
-        return sha256(text[:-1].encode()).hexdigest()
+        # Before a token stand those of its own side, and those of the other side's earlier groups.
+        groups = int(self.a_group[-1]) + 1
+        ends_a, ends_b = (np.cumsum(np.bincount(g, minlength=groups)) for g in (self.a_group, self.b_group))
+        at_a = np.arange(len(self.a)) + np.append(0, ends_b)[self.a_group]
+        at_b = np.arange(len(self.b)) + ends_a[self.b_group]
+        digits = _digits(most)
+        text = np.empty((len(self.a) + len(self.b), digits.shape[1] + 1), np.uint8)
+        text[at_a, :-1], text[at_b, :-1] = digits[self.a], digits[self.b]
+        text[:, -1] = ord(",")
+        text[at_a[ends_a - 1], -1], text[at_b[ends_b - 1], -1] = ord("|"), ord(";")
+        return sha256(text[text > 0][:-1].tobytes()).hexdigest()
 
 
 def align(raw: bytes | None, bpe_path: str, pieces_path: str) -> Alignment:
@@ -85,23 +98,23 @@ def align(raw: bytes | None, bpe_path: str, pieces_path: str) -> Alignment:
     no tokens.
     """
     none = np.zeros(0, np.int64)
-    empty = Alignment(none, none, none, none, np.zeros((0, 2), np.int64))
+    empty = Alignment(none, none, none, none, none)
     if not raw:
         return empty
     text, whole = raw.decode("utf-8", "replace"), b" " + raw
-    ends = []
     bpe, pieces = load_byte_bpe(bpe_path), _load_pieces(pieces_path)
     a, b = bpe.encode(" " + text).astype(np.int64), pieces.encode(text)
-    for ids, tokens in ((a, bpe.tokens), (b, pieces.tokens)):
-        found = [tokens[i] for i in ids.tolist()]
-        if b"".join(found) != whole:
-            return empty
-        ends.append(np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
-    common = np.intersect1d(*ends, assume_unique=True)
+    ends_a, ends_b = np.cumsum(bpe.lengths[a]), np.cumsum(pieces.lengths[b])
+    # Byte-level tokens always add up to the text they encode.
+    if text.encode() != raw or b"".join([pieces.tokens[i] for i in b.tolist()]) != whole:
+        return empty
+    is_end_a, is_end_b = np.zeros((2, len(whole) + 1), bool)
+    is_end_a[ends_a], is_end_b[ends_b] = True, True
+    group = np.cumsum(is_end_a & is_end_b)
     # Between two neighbouring ends of either tokenizer lies exactly one link.
-    cuts = np.union1d(*ends)
-    links = np.column_stack([ids[np.searchsorted(e, cuts)] for ids, e in zip((a, b), ends)])
-    return Alignment(a, b, *(np.searchsorted(common, e) for e in ends), links)
+    cuts = np.flatnonzero(is_end_a | is_end_b)
+    at_a, at_b = (np.cumsum(e)[cuts] - e[cuts] for e in (is_end_a, is_end_b))
+    return Alignment(a, b, group[ends_a - 1], group[ends_b - 1], (a[at_a] << 32) | b[at_b])
 
 
 def align_documents(docs: DataFrame, bpe_path: str, pieces_path: str) -> DataFrame:
@@ -111,13 +124,14 @@ def align_documents(docs: DataFrame, bpe_path: str, pieces_path: str) -> DataFra
     may be null or repeated.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most = max(len(load_byte_bpe(bpe_path).tokens), len(_load_pieces(pieces_path).tokens)) - 1
         for batch in batches:
             rows = []
             for row, doc_id, text in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2)):
                 found = align(text.as_py(), bpe_path, pieces_path)
-                pairs, times = np.unique((found.links[:, 0] << 32) | found.links[:, 1], return_counts=True)
+                pairs, times = np.unique(found.links, return_counts=True)
                 groups = int(found.a_group[-1]) + 1 if len(found.a) else 0
-                rows.append((row, doc_id, len(found.a), len(found.b), groups, len(found.links), found.digest(),
+                rows.append((row, doc_id, len(found.a), len(found.b), groups, len(found.links), found.digest(most),
                              pairs, times.astype(np.int32)))
             kinds = [pa.int64()] * 6 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
             columns = zip(*rows) if rows else [[]] * len(kinds)

@@ -53,6 +53,7 @@ class ByteBpe:
             self.tokens[i] = token.encode() if token in special else bytes(letters[c] for c in token)
         for token, i in special.items():
             self.tokens[i] = token.encode()
+        self.lengths = np.array([len(t) for t in self.tokens])
         ranks = {t: i for i, t in enumerate(self.tokens) if t and i not in set(special.values())}
         self._fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._slow = Tokenizer.from_file(path)
