@@ -10,6 +10,7 @@ landmark.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +29,11 @@ MAX_GAP, DECAY = 2, 0.5
 #: Labelled documents of each label that are learned from, on average.
 SAMPLE_PER_LABEL = 4000
 #: Words that stand for each side as landmarks, and clean words that serve as examples.
-LANDMARKS, CLEAN_WORDS = 150, 5000
+LANDMARKS, CLEAN_WORDS = 1000, 5000
+#: Features of the kernel that are held as a matrix at once.
+FEATURE_BLOCK = 4096
+#: The share of chance words that is let through among the toxic ones.
+CHANCE_SHARE = 0.1
 #: Margin from which a word counts as toxic in a text, where clean words are many.
 CLEAR_MARGIN = 0.3
 _GAPS = [(a, b) for a in range(1, MAX_GAP + 2) for b in range(1, MAX_GAP + 2)]
@@ -73,13 +78,22 @@ def word_features(word: str) -> dict[int, float]:
     return {t: v / norm for t, v in found.items()}
 
 
-def _dense(words: list[str], triples: dict[int, int]) -> np.ndarray:
-    out = np.zeros((len(words), len(triples)))
-    for i, word in enumerate(words):
-        for t, v in word_features(word).items():
-            if t in triples:
-                out[i, triples[t]] = v
-    return out
+class _Words:
+    """Kernel features of a list of words, as triples of (word, feature, value)."""
+
+    def __init__(self, words: list[str]):
+        found = [(i, t, v) for i, word in enumerate(words) for t, v in word_features(word).items()]
+        self.n = len(words)
+        self.word, self.feature, self.value = (np.array(c, kind) for c, kind in zip(
+            zip(*found) if found else ((), (), ()), (np.int64, np.int64, np.float32)))
+
+    def block(self, features: np.ndarray) -> np.ndarray:
+        """A matrix of the words by some of the features, which are sorted."""
+        at = np.minimum(np.searchsorted(features, self.feature), len(features) - 1)
+        held = features[at] == self.feature
+        out = np.zeros((self.n, len(features)), np.float32)
+        out[self.word[held], at[held]] = self.value[held]
+        return out
 
 
 def fit_words(toxic: dict[str, float], clean: list[str], landmarks: int = LANDMARKS,
@@ -89,15 +103,20 @@ def fit_words(toxic: dict[str, float], clean: list[str], landmarks: int = LANDMA
     Words are mapped to their kernel values with the landmarks, whitened (Nyström), and a
     linear machine with squared hinge loss is fitted, both sides weighing the same.
     """
-    marks = list(toxic)[:landmarks] + clean[:landmarks]
-    listed = sorted({t for word in marks for t in word_features(word)})
-    triples = {t: i for i, t in enumerate(listed)}
-    base = _dense(marks, triples)
-    values, vectors = np.linalg.eigh(base @ base.T)
+    marks = _Words(list(toxic)[:landmarks] + clean[:landmarks])
+    words = _Words([*toxic, *clean])
+    # Kernel values add up over blocks of features, which bounds memory.
+    features = np.unique(marks.feature)
+    blocks = np.array_split(features, -(-len(features) // FEATURE_BLOCK))
+    kernel, values_with_marks = np.zeros((marks.n, marks.n)), np.zeros((words.n, marks.n))
+    for block in blocks:
+        base = marks.block(block)
+        kernel += base @ base.T
+        values_with_marks += words.block(block) @ base.T
+    values, vectors = np.linalg.eigh(kernel)
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    x = np.vstack([_dense(list(toxic), triples), _dense(clean, triples)]) @ base.T @ whiten
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.hstack([values_with_marks @ whiten, np.ones((words.n, 1))])
     weights = np.array(list(toxic.values()))
     share = np.concatenate([0.5 * weights / weights.sum(), np.full(len(clean), 0.5 / len(clean))])
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
@@ -107,7 +126,8 @@ def fit_words(toxic: dict[str, float], clean: list[str], landmarks: int = LANDMA
         speed = 0.9 * speed + 2 * short @ x - penalty * w
         w = w + 0.2 * speed
     table = np.zeros(CLASSES ** 3, np.float32)
-    table[listed] = base.T @ whiten @ w[:-1]
+    for block in blocks:
+        table[block] = marks.block(block).T @ (whiten @ w[:-1])
     return table, float(w[-1])
 
 
@@ -154,6 +174,25 @@ def _fit_layer(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> n
     return w
 
 
+def _chance(seen: int, expected: float) -> float:
+    """How likely a word that is expected so often stands in at least ``seen`` texts (Poisson)."""
+    terms = [expected ** k / math.factorial(k) for k in range(min(seen, 150))]
+    return max(0.0, 1 - math.exp(-expected) * sum(terms)) if expected < 100 else 0.0
+
+
+def _telling(counts: dict[str, tuple[int, float]], total: int) -> dict[str, float]:
+    """Words seen too often for chance, clearest first, with how far they exceed it.
+
+    ``counts`` has how often each word is seen and expected, out of ``total`` words. The cut is
+    set by Benjamini and Hochberg's rule, so words let in by chance stay a small share whether
+    there are ten toxic words or thousands.
+    """
+    chances = sorted(_chance(*c) for c in counts.values())
+    cut = max((p for i, p in enumerate(chances, 1) if p * total <= i * CHANCE_SHARE), default=-1.0)
+    excess = {w: (seen - usual) / math.sqrt(usual + 1) for w, (seen, usual) in counts.items() if _chance(seen, usual) <= cut}
+    return dict(sorted(excess.items(), key=lambda item: (-item[1], item[0])))
+
+
 def sample_labels(labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> tuple[DataFrame, dict[int, float]]:
     """About ``per_label`` rows of each label of ``labels`` (doc_id, toxic), and the share kept of each.
 
@@ -174,9 +213,9 @@ def train(docs: DataFrame, kept: dict[int, float] | None = None) -> ToxicityMode
     label; otherwise they are sampled here. Scores are chances among all labelled documents.
 
     Words that stand far more often in toxic than in clean texts are the toxic examples; the
-    clean ones are the words most used in clean texts and others at random. One half of a bounded sample gives the
-    words, the other half fits the layer over whole texts, so that it sees how words unseen in
-    training behave. Null labels are left out. If either label is missing, every text scores
+    clean ones are the words most used in clean texts and others at random. Three quarters of a
+    bounded sample give the words, the rest fits the layer over whole texts, so that it sees how
+    words unseen in training behave. Null labels are left out. If either label is missing, every text scores
     as clean.
     """
     sample = docs.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
@@ -185,30 +224,31 @@ def train(docs: DataFrame, kept: dict[int, float] | None = None) -> ToxicityMode
     model = ToxicityModel(np.zeros(CLASSES ** 3, np.float32), -1.0)
     if len(kept) < 2:
         return model
-    sample = sample.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
-
-    # A text that is repeated counts once, or all its words would seem toxic.
-    texts = sample.where("half = 0").dropDuplicates(["text"])
-    words = materialize(texts.select("toxic", F.explode(F.array_distinct(
-        F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("word")).where(F.length("word").between(3, 40)).groupBy(
+    aside = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+
+    # Copies count once, or all their words would seem toxic. Near copies share the least hash of
+    # their words under three seeds, which other texts hardly ever do.
+    listed = F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))
+    least = [F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(w, F.lit(i)))).alias(f"least{i}") for i in range(3)]
+    texts = sample.where(~aside).select("toxic", listed.alias("words")).select("*", *least).dropDuplicates(
+        ["toxic", "least0", "least1", "least2"])
+    texts = materialize(texts.select("toxic", "words"), "toxicity-texts")
+    words = materialize(texts.select("toxic", F.explode("words").alias("word")).where(F.length("word") >= 3).groupBy(
         "word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")), "toxicity-words")
-    halves = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    if len(halves) < 2:
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
         return model
-    expected = (F.col("good") + 0.5) * halves[1] / halves[0]
-    excess = ((F.col("bad") - expected) / F.sqrt(expected + 1)).alias("excess")
-    toxic = words.where((F.col("bad") >= 3) & (F.col("bad") > 4 * expected)).select("word", excess).orderBy(
-        F.desc("excess"), "word").limit(LANDMARKS).collect()
+    expected = (F.col("good") + 0.5) * sizes[1] / sizes[0]
+    # The sample's size bounds the words that stand in several of its toxic texts.
+    often = words.where((F.col("bad") >= 2) & (F.col("bad") > 4 * expected)).select(
+        "word", "bad", expected.alias("expected")).collect()
+    toxic = _telling({r["word"]: (r["bad"], r["expected"]) for r in often}, words.count())
     clean = words.where(F.col("bad") <= 2 * expected)
     usual = clean.orderBy(F.desc("good"), "word").limit(CLEAN_WORDS // 4).collect()
     others = clean.orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS - len(usual)).collect()
     if not toxic or not usual:
         return model
-    # Words far behind the clearest ones, or hardly above chance, come from a few near copies.
-    clearest = sum(r["excess"] for r in toxic[:10]) / len(toxic[:10])
-    least = max(0.04 * clearest, min(6.0, 0.3 * clearest))
-    model.table, model.bias = fit_words({r["word"]: r["excess"] for r in toxic if r["excess"] >= least},
-                                        list(dict.fromkeys(r["word"] for r in usual + others)))
+    model.table, model.bias = fit_words(toxic, list(dict.fromkeys(r["word"] for r in usual + others)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +256,7 @@ def train(docs: DataFrame, kept: dict[int, float] | None = None) -> ToxicityMode
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)],
                                              ["summary", "toxic"])
 
-    rows = sorted(tuple(r) for r in sample.where("half = 1").select("text", "toxic").mapInArrow(
+    rows = sorted(tuple(r) for r in sample.where(aside).select("text", "toxic").mapInArrow(
         run, "summary array<double>, toxic int").collect())
     if len({r[1] for r in rows}) == 2:
         # Clean rows are drawn more thinly than toxic ones where they are many; weigh them back.
