@@ -14,6 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Matches whose spans are collected before they join those of the text, as adding to an array
+#: copies it: a text with very many matches then takes little more time for each.
+BLOCK_MATCHES = 512
+
 SPAN_TYPE = "array<struct<start:bigint,end:bigint,rank:int,kind:string>>"
 
 
@@ -70,12 +74,20 @@ def _placed(text: Column, matches: Column, rule: SpanRule, rank: int) -> Column:
         spans = F.when(accepted, F.concat(state["spans"], span.cast(SPAN_TYPE)))
         return F.struct(end.alias("at"), spans.otherwise(state["spans"]).alias("spans"))
 
+    def walk(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK_MATCHES).cast("int")),
+                             lambda i: F.slice(pairs, i * BLOCK_MATCHES + 1, F.lit(BLOCK_MATCHES)))
+        begin = lambda at: F.struct(at.alias("at"), none.alias("spans"))
+        return F.aggregate(blocks, begin(F.lit(0).cast("bigint")), lambda state, block: F.aggregate(
+            block, begin(state["at"]), step, lambda inner: F.struct(
+                inner["at"].alias("at"), F.concat(state["spans"], inner["spans"]).alias("spans"))),
+            lambda state: state["spans"])
+
     # The piece after the last match has no match beside it and ends the walk.
     pairs = F.arrays_zip(F.slice(pieces, F.lit(1), F.size(matches)).alias("piece"),
                          matches.alias("match"))
-    walked = F.aggregate(pairs, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")),
-                         step, lambda state: state["spans"])
-    return F.when(F.size(matches) > 0, walked).otherwise(none)
+    # Within the transform the pairs are computed once, not for every block.
+    return F.when(F.size(matches) > 0, F.flatten(F.transform(F.array(pairs), walk))).otherwise(none)
 
 
 def spans_text(spans: Column) -> Column:
