@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playlytics.llm.fm_index import FmIndex
 
@@ -105,7 +106,9 @@ _FOUND = "doc_id bigint, n_words bigint, spans array<struct<start:int,end:int>>,
 
 
 def _search(docs: DataFrame, phrases: Phrases, keep_text: bool) -> DataFrame:
-    """Add one block's spans and items to those that ``docs`` carries."""
+    """Add one block's spans and items to those that ``docs`` has; ``carried`` stays as it is."""
+    kept = [name for name in ("text", "carried") if name in docs.columns and (keep_text or name != "text")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(map(_shards, batches)):
             texts = [words(t) for t in shard.column("text").to_pylist()]
@@ -118,15 +121,14 @@ def _search(docs: DataFrame, phrases: Phrases, keep_text: bool) -> DataFrame:
                    pa.array([[{"start": a, "end": b} for a, b in merge_spans(s)] for s in spans],
                             pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                    pa.array(map(sorted, items), pa.list_(pa.string()))]
-            names = ["doc_id", "n_words", "spans", "items"]
-            if keep_text:
-                out, names = [*out, shard.column("text")], [*names, "text"]
-            yield pa.RecordBatch.from_arrays(out, names)
+            yield pa.RecordBatch.from_arrays([*out, *map(shard.column, kept)],
+                                             ["doc_id", "n_words", "spans", "items", *kept])
 
-    return docs.mapInArrow(run, _FOUND + (", text binary" if keep_text else ""))
+    return docs.mapInArrow(run, StructType([*StructType.fromDDL(_FOUND).fields, *[docs.schema[name] for name in kept]]))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
     """Where ``docs`` (doc_id, text) repeat ``benchmark`` (item_id, text) items.
 
     Returns one row per document: doc_id, n_words, spans (word offsets of merged occurrences,
@@ -141,7 +143,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lit(0).alias("n_words"),
                         F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
-                        F.array().cast("array<string>").alias("items"), F.col("text").cast("binary"))
+                        F.array().cast("array<string>").alias("items"), F.col("text").cast("binary"),
+                        *([F.struct(*carry).alias("carried")] if carry else []))
     for i in range(blocks):
         items = [tuple(row) for row in tests.where(block == i).collect()]
         found = _search(found, Phrases(items, window), keep_text=i + 1 < blocks)

@@ -50,17 +50,21 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
-                most: float = 2.0, seed: int = 17, draw_by: str = "doc_id") -> DataFrame:
+                most: float = 2.0, seed: int = 17, draw_by: str = "doc_id", carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per document of ``docs`` (doc_id, source, size): how much of it the mix takes.
 
     Returns doc_id, source, size, source_size, target, copies and taken (copies times size).
     Within a source, documents are taken in rank order while their words fit what is left of
     the target; then the one document whose size best closes the remaining gap is added. The
-    draw depends only on the column ``draw_by`` and ``seed``, so reruns agree. Documents of size 0 may be taken
-    but add no words; null sources form one source; an empty table gives an empty mix.
+    draw depends only on the column ``draw_by`` and ``seed``, so reruns agree; rows that are equal
+    in it are told apart by their place. Documents of size 0 may be taken but add no words; null
+    sources form one source; an empty table gives an empty mix. Columns named in ``carry`` come
+    back in a struct ``carried``.
     """
+    carried = ["carried"] if carry else []
     docs = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
-                       F.xxhash64(draw_by, F.lit(seed)).alias("draw"))
+                       F.xxhash64(draw_by, F.lit(seed)).alias("draw"), F.monotonically_increasing_id().alias("row"),
+                       *([F.struct(*carry).alias("carried")] if carry else []))
     docs = materialize(docs, "mix-sizes")
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(sizes, weights, share, most)
@@ -85,29 +89,29 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), s
         "mix-edges")
 
     # Within that bin, the last document that still fits.
-    order = [F.col("rank"), F.col("doc_id")]
+    order = [F.col("rank"), F.col("row")]
     inside = _with_source(ranked, edge).where(F.col("bin") == F.col("edge.bin")).withColumn(
         "upto", F.col("edge.before") + F.sum("size").over(
             Window.partitionBy("source").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
     last = inside.groupBy("source").agg(
-        F.max(F.when(F.col("upto") <= F.col("rest"), F.struct("rank", "doc_id"))).alias("last"),
+        F.max(F.when(F.col("upto") <= F.col("rest"), F.struct("rank", "row"))).alias("last"),
         (F.first("rest") - F.coalesce(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("upto"))),
                                       F.first("edge.before"))).alias("gap"),
         F.first("edge.bin").alias("edge_bin"))
     cut = _with_source(ranked, materialize(last, "mix-cuts")).withColumn(
         "drawn", F.col("rank").isNotNull() & (
             F.col("edge_bin").isNull() | (F.col("bin") < F.col("edge_bin")) |
-            F.coalesce(F.struct("rank", "doc_id") <= F.col("last"), F.lit(False))))
+            F.coalesce(F.struct("rank", "row") <= F.col("last"), F.lit(False))))
 
     # The document that best closes the gap, if taking it comes nearer than leaving it out.
     off = F.abs(F.col("size") - F.col("gap"))
     closing = cut.where(~F.col("drawn") & (off < F.col("gap"))).groupBy("source").agg(
-        F.min(F.struct(off.alias("off"), "rank", "doc_id"))["doc_id"].alias("closing"))
+        F.min(F.struct(off.alias("off"), "rank", "row"))["row"].alias("closing"))
     result = _with_source(cut, materialize(closing, "mix-closing"))
-    drawn = F.col("drawn") | F.coalesce(F.col("doc_id") == F.col("closing"), F.lit(False))
+    drawn = F.col("drawn") | F.coalesce(F.col("row") == F.col("closing"), F.lit(False))
     copies = F.col("certain") + drawn.cast("int")
     return result.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                         (copies * F.col("size")).cast("bigint").alias("taken"))
+                         (copies * F.col("size")).cast("bigint").alias("taken"), *carried)
 
 
 def _with_source(docs: DataFrame, facts: DataFrame) -> DataFrame:

@@ -127,20 +127,23 @@ def _is_strict(span: Column) -> Column:
     return span["rank"] < len(STRICT_RULES)
 
 
-def find_private(docs: DataFrame, text: str = "text") -> DataFrame:
+def find_private(docs: DataFrame, text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Add ``spans`` to every row of ``docs`` (doc_id and a text column): its personal data.
 
     Returns doc_id, strict (the strict matches alone) and spans (with the accepted looser
     candidates), both ordered by kind and start, positions in code points. Null text counts as
-    empty; repeated rows stay repeated; an empty table gives an empty result.
+    empty; repeated rows stay repeated; an empty table gives an empty result. Columns named in
+    ``carry`` come back in a struct ``carried``.
     """
-    found = docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("text"))
+    kept = ["doc_id", *(["carried"] if carry else [])]
+    found = docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("text"),
+                        *([F.struct(*carry).alias("carried")] if carry else []))
     found = with_spans(found, "text", RULES, "found").select(
-        "doc_id", "text", F.filter("found", _is_strict).alias("strict"),
+        *kept, "text", F.filter("found", _is_strict).alias("strict"),
         F.filter("found", lambda s: ~_is_strict(s)).alias("loose"))
     free = F.filter("loose", lambda c: ~F.exists(
         "strict", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    voted = found.select("doc_id", "strict", F.transform(F.concat("strict", free), lambda s: F.struct(
+    voted = found.select(*kept, "strict", F.transform(F.concat("strict", free), lambda s: F.struct(
         s.alias("span"), _votes(F.col("text"), s).alias("votes"),
         _is_strict(s).cast("int").alias("form"))).cast(_VOTED).alias("candidates"))
     voted = materialize(voted, "private-candidates")
@@ -154,7 +157,7 @@ def find_private(docs: DataFrame, text: str = "text") -> DataFrame:
 
     by_kind = lambda spans: F.array_sort(spans, lambda a, b: F.when(
         a["rank"] != b["rank"], a["rank"] - b["rank"]).otherwise(F.signum(a["start"] - b["start"]).cast("int")))
-    return voted.select("doc_id", by_kind(F.col("strict")).alias("strict"),
+    return voted.select(*kept, by_kind(F.col("strict")).alias("strict"),
                         by_kind(F.filter("candidates", accepted)["span"]).alias("spans"))
 
 

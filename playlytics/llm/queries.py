@@ -31,7 +31,8 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's size and target."""
     docs = _table(spark, tables, "documents")
-    mix = mixing.mix_sources(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+    mix = mixing.mix_sources(docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("key"),
+                                         mixing.word_count(F.col("text")).alias("size")), draw_by="key")
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playlytics.llm import (decontaminate, language_id, language_model, mixing, private_data, quality,
@@ -48,6 +50,16 @@ def test_secrets_and_ledger(spark):
     assert find(docs.limit(0)) == {}
 
 
+def test_a_text_with_very_many_secrets_takes_seconds(spark):
+    n = 200_000
+    docs = _docs(spark, [f"{'ab12' * 8} é\n" * n])
+    started = time.monotonic()
+    spans = secret_scan.scan_versions(docs.drop("spans"), "text", f"{work_root(spark, 'ledger')}/l").select(
+        F.size("spans"), F.element_at("spans", 1), F.element_at("spans", -1)).first()
+    assert spans[0] == n and (spans[1].start, spans[2].start) == (0, 35 * (n - 1))
+    assert time.monotonic() - started < 60
+
+
 def test_private_data_spans_and_masks(spark):
     docs = _docs(spark, ["mail é jo@example.com now", "1.2.3.4 and 999.1.1.1", "card 4111 1111 1111 1111", None, "",
                          "+1 (212) 555-0188", "4111 1111 1111 1112"])
@@ -161,6 +173,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.train(docs.where("toxic = 0")).score("zorgwump") < 0.5
 
 
+def test_hundreds_of_different_insults_are_learned(spark):
+    rng = random.Random(15)
+    usual, insults = _words(rng, 2000, "abcdeghilmnoprstu").split(), _words(rng, 400, "fjkqvwxyzaeou").split()
+    insults = [f"{word}{other}" for word, other in zip(insults, reversed(insults))]
+    rows = [(i, " ".join(rng.choices(usual, k=40) + (rng.sample(insults, 2) if i % 3 == 0 else [])), int(i % 3 == 0))
+            for i in range(9000)]
+    model = toxicity.train(spark.createDataFrame(rows[:7500], "doc_id bigint, text string, toxic int"))
+    found = {toxic: [model.score(text) >= 0.5 for _, text, t in rows[7500:] if t == toxic] for toxic in (0, 1)}
+    assert sum(found[1]) >= 0.9 * len(found[1]) and sum(found[0]) <= 0.05 * len(found[0])
+
+
 def test_toxicity_scores_are_chances_however_many_clean_labels(spark, tmp_path):
     rng = random.Random(11)
     documents, labels = [], []
@@ -258,3 +281,26 @@ def test_pipeline_keeps_documents_with_null_and_repeated_ids(spark, tmp_path):
     expected = [*rows, *[(i, f"{t} [EMAIL]") for i, t in private], (9, copied)]
     assert Counter((r.doc_id, r.text) for r in got) == Counter(expected)
     assert all(r.copies in (1, 2) and r.n_chars == len(r.text) for r in got)
+
+
+def test_pipeline_of_no_documents_and_without_language_labels(spark, tmp_path):
+    rng = random.Random(13)
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, row int, spans string"
+    rows = [(i, _words(rng, 30), None, "web", 1, 7, "own") for i in range(20)]
+    spark.createDataFrame([("1", "quite another text")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (rows, []):
+        docs = spark.createDataFrame(stage, schema)
+        for _, step in corpus_pipeline.STAGES:
+            docs = step(spark, docs, str(tmp_path))
+        got = docs.collect()
+        assert docs.columns == [*(c.split()[0] for c in schema.split(", ")), "copies"]
+        assert {(r.doc_id, r.text, r["row"], r.spans) for r in got} == {(r[0], r[1], 7, "own") for r in stage}
+
+
+def test_mix_meets_targets_with_null_and_repeated_ids(spark):
+    rows = [(None if i % 3 else i % 10, "ab"[i % 2], 10, i // 4) for i in range(2000)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, key bigint"),
+                             draw_by="key").collect()
+    for source in "ab":
+        rows = [r for r in got if r.source == source]
+        assert len(rows) == 1000 and abs(sum(r.taken for r in rows) - rows[0].target) <= 10
