@@ -7,6 +7,7 @@ import glob
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,10 +15,11 @@ from playlytics.operators import engagement
 from playlytics.operators.media import MEDIA_INGEST_SQL
 from playlytics.plans.event_loads import EVENTS_BULK_LOAD_SQL
 from playlytics.operators.curate import curate_events
-from playlytics.plans import catalog, erasure, event_loads, jobs, lake_jobs, media_loads, refresh
+from playlytics.plans import catalog, erasure, event_loads, jobs, lake_jobs, media_loads, refresh, report_updates
 from playlytics.plans import lake as lk
 from playlytics.schemas import ERASURE_REQUESTS, EVENT_PAGES, RAW_EVENTS
 from playlytics.sources import event_pages, tables
+from playlytics.streaming import page_ingest
 from tests.compare import assert_same_rows
 
 
@@ -200,6 +202,34 @@ def test_erasure_removes_only_requested_visitors(spark, small_dir):
                for s in lk.REJECT_SOURCES)
 
 
+def test_erasure_reaches_every_table_of_a_streamed_lake(spark):
+    """Visitors and responses are made up for this test."""
+    lake = lake_jobs.new_lake(spark, "erasure_streamed")
+    gone, stays = "visitor-to-erase", "visitor-who-stays"
+    body = lambda day: json.dumps([{"event_key": f"{v}-{day}", "visitor_key": v, "ip": ip, "country": "DE", "percent_viewed": 0.5,
+                                    "received_at": t} for v, ip in ((gone, "203.0.113.7"), (stays, "203.0.113.8"))
+                                   for t in (f"2024-05-0{day}T10:00:00Z", "x") if day == 1 or v == gone])
+    day = lambda n: dt.date(2024, 5, n)
+    pages = [("m1", day(n), day(n), 1, 100, dt.datetime(2024, 5, 9), 200, body(n)) for n in (1, 2)]
+    spark.createDataFrame(pages, EVENT_PAGES).write.parquet(f"{lake.root}/../arrivals_{os.path.basename(lake.root)}")
+    event_loads.import_raw(spark.createDataFrame([("m1", stays, None, "FR", "k", 0.5, "2024-04-01T00:00:00Z", dt.date(2024, 4, 1))], RAW_EVENTS), lake)
+    event_loads.backfill(spark, lk.read_raw(spark, lake), lake)
+    keep = page_ingest.Maintained(hourly=True, visitors=True)
+    page_ingest.start_tables(spark, lake, keep)
+    report_updates.store_days(spark, lake)
+    page_ingest.run(spark, f"{lake.root}/../arrivals_{os.path.basename(lake.root)}", lake, f"{lake.state}/stream", keep)
+    report_updates.store_days(spark, lake)
+    assert page_ingest.read_visitor_info(spark, lake).count() == 2
+    erasure.erase_visitors(spark, lake, spark.createDataFrame([(gone,)], "visitor_id string"))
+
+    files = [p for p in glob.glob(f"{_local_path(lake.root)}/**/*", recursive=True) if p.endswith((".json", ".parquet"))]
+    for path in files:
+        held = open(path, encoding="utf-8").read() if path.endswith(".json") else str(pq.read_table(path).to_pylist())
+        assert gone not in held and "203.0.113.7" not in held, path
+    assert [tuple(r) for r in page_ingest.read_visitor_info(spark, lake).collect()] == [(stays, "DE", "203.0.113.8")]
+    assert sorted((r.hour_start.day, r.events) for r in page_ingest.read_hourly(spark, lake).collect()) == [(1, 1), (1, 1)]
+
+
 def test_erasure_requests_apply_in_order_up_to_their_time(spark):
     """Visitors, events and requests are made up for this test."""
     lake = lake_jobs.new_lake(spark, "erasure_order_test")
