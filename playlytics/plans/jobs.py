@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import (analytics, curate, engagement, graph, media, media_versions,
+from playlytics.operators import (analytics, concurrency, curate, engagement, graph, media, media_versions,
                                   models, reports, sketches)
 from playlytics.session import use_utc
 from playlytics.sources import event_pages, tables
@@ -215,6 +215,10 @@ def first_play_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.first_play_latency(curated_events(spark, tables_dir))
 
 
+def peak_concurrent_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concurrency.peak_concurrent_viewers(curated_events(spark, tables_dir), media_dimension(spark, tables_dir))
+
+
 def visitor_country_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.visitor_country_history(curated_events(spark, tables_dir))
 

@@ -108,6 +108,12 @@ def write_raw_days(raw: DataFrame, lake: Lake, with_sources: bool = False) -> No
      .json(lake.raw_events))
 
 
+def append_raw(raw: DataFrame, lake: Lake) -> None:
+    """Add lines to the raw folders of their landed days; the lines there stay as they are."""
+    (_writer(_spread(raw.select(schemas.RAW_EVENT_COLUMNS), "event_date"), "append", dynamic=False)
+     .option("ignoreNullFields", "false").partitionBy("event_date").json(lake.raw_events))
+
+
 def read_raw_lines(spark: SparkSession, lake: Lake) -> DataFrame:
     """Every line of the raw tree as text, with its landed day; none in a new lake."""
     schema = "line STRING, event_date DATE"

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlytics.operators import engagement, media_versions
-from playlytics.plans import catalog, erasure, event_loads, jobs, media_loads, refresh, report_updates
+from playlytics.operators import audiences, engagement, media_versions
+from playlytics.plans import (catalog, erasure, event_loads, gap_repair, jobs, media_loads, refresh,
+                              report_updates)
 from playlytics.plans import lake as lk
 from playlytics.session import use_utc, work_root
 from playlytics.sources import tables
@@ -126,6 +127,27 @@ def events_daily_catchup(spark: SparkSession, tables_dir: str, first_day: dt.dat
                                _events_table(spark, lake))
 
 
+def events_gap_repair(spark: SparkSession, tables_dir: str, first_day: dt.date | None = None,
+                      last_day: dt.date | None = None) -> DataFrame:
+    """Land the views that the API has and the raw events lack, for a range of requested days (by
+    default all), and update the curated events; returns the outcome per request."""
+    lake = new_lake(spark, "events_gap_repair")
+    event_loads.import_raw(tables.raw_events(spark, tables_dir), lake)
+    event_loads.backfill(spark, lk.read_raw(spark, lake), lake)
+    return gap_repair.repair_gaps(spark, tables.event_pages(spark, tables_dir), lake, first_day, last_day,
+                                  _events_table(spark, lake))
+
+
+def channel_audience_overlap(spark: SparkSession, tables_dir: str, first_day: dt.date | None = None,
+                             last_day: dt.date | None = None) -> DataFrame:
+    """Store every channel's daily audience, then count the viewers that each two channels share
+    in a span of days (by default all)."""
+    folder = new_lake(spark, "channel_audience_overlap").table("channel_audiences")
+    audiences.create_store(spark, folder)
+    audiences.store_days(jobs.parsed_events(spark, tables_dir), jobs.media_dimension(spark, tables_dir), folder)
+    return audiences.channel_overlap(spark, folder, first_day, last_day)
+
+
 def daily_vs_backfill_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date, rows of the table built by daily loads against one backfill, and the rows
     found in only one of them."""
