@@ -247,6 +247,21 @@ def test_quality_on_held_out_rows(spark):
     assert {r.score for r in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_views_teach_each_other_over_all_documents(spark):
+    """Good and bad texts differ in their words alone, and few are labelled; the source is a noisy hint."""
+    rng = random.Random(14)
+    good, bad = (_words(rng, 60, letters).split() for letters in ("abcdefgh", "hgfedcba"))
+    rows = [(i, " ".join(rng.choices(good if i % 2 else bad, k=30)), f"s{i % 2 if rng.random() < 0.95 else 2}", None, 100)
+            for i in range(3000)]
+    docs = spark.createDataFrame([*rows, (None, "x", None, None, None), (None, None, None, None, None)],
+                                 "doc_id bigint, text string, source string, lang string, n_chars bigint")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id bigint, quality int")
+    got = [(r.doc_id, r.score) for r in quality.score_quality(docs, labels).collect()]
+    assert len(got) == 3002 and all(0 <= score <= 1 for _, score in got)
+    assert sum((score >= 0.5) == i % 2 for i, score in got if i is not None and i >= 100) >= 0.97 * 2900
+    assert quality.score_quality(docs.limit(0), labels).collect() == []
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(10)
     base = rng.normal(size=(40, 16))
