@@ -110,6 +110,10 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.joined.margin(margins), -30, 30)))
 
 
+def _matrix(rows: pa.Table, view: str) -> np.ndarray:
+    return rows[view].combine_chunks().flatten().to_numpy().reshape(len(rows), -1 if len(rows) else 0).astype(float)
+
+
 def _surest(views: DataFrame, known: DataFrame, models: tuple[Linear, Linear], good: float,
             share: float) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each classifier, rows of its view with the labels that the other is surest of.
@@ -140,25 +144,22 @@ def _surest(views: DataFrame, known: DataFrame, models: tuple[Linear, Linear], g
     # TAUGHT bounds this sample for each teacher, whatever the number of documents.
     picked = free.where(F.col("draw") < TAUGHT / max(TAUGHT, share * n)).select("row", *given).where(
         "by_content is not null or by_metadata is not null")
-    rows = sorted(map(tuple, views.join(F.broadcast(picked), "row").select(
-        "row", *VIEWS, "by_metadata", "by_content").collect()))
-    taught = [[(r[1 + i], r[3 + i]) for r in rows if r[3 + i] is not None] for i in range(2)]
-    widths = [len(m.mean) for m in models]
-    return [(np.array([x for x, _ in t]).reshape(-1, width), np.array([y for _, y in t], int))
-            for t, width in zip(taught, widths)]
+    rows = views.join(F.broadcast(picked), "row").select("row", *VIEWS, "by_metadata", "by_content").toArrow().sort_by("row")
+    taught = [rows.filter(rows[teacher].is_valid()) for teacher in ("by_metadata", "by_content")]
+    return [(_matrix(t, v), t[teacher].to_numpy()) for t, v, teacher in zip(taught, VIEWS, ("by_metadata", "by_content"))]
 
 
-def co_train(views: DataFrame, known: DataFrame, labelled: list[tuple], rounds: int = 4,
+def co_train(views: DataFrame, known: DataFrame, labelled: pa.Table, rounds: int = 4,
              share: float = 0.03) -> QualityModel:
     """Fit both views on ``labelled`` rows (content, metadata, quality) and on what they teach each other.
 
     A fifth of the labelled rows is kept for calibration. In every round each view labels the
     documents without a label in ``known`` that it is surest of: ``share`` of all, then twice, and so on.
     """
-    labels = np.array([r[2] for r in labelled])
+    labels = labelled["quality"].to_numpy()
     if len(np.unique(labels)) < 2:
         return QualityModel()
-    x = [np.array([r[i] for r in labelled]) for i in range(2)]
+    x = [_matrix(labelled, view) for view in VIEWS]
     aside = np.arange(len(labels)) % 5 == 0
     learned = ~aside
     if len(np.unique(labels[aside])) < 2 or len(np.unique(labels[learned])) < 2:
@@ -166,7 +167,7 @@ def co_train(views: DataFrame, known: DataFrame, labelled: list[tuple], rounds:
 
     def fit(taught: list[tuple[np.ndarray, np.ndarray]]) -> tuple[Linear, ...]:
         more = taught or [(v[:0], labels[:0]) for v in x]
-        return tuple(Linear.fit(np.vstack([v[learned], extra]), np.concatenate([labels[learned], given]), alike)
+        return tuple(Linear.fit(np.vstack([v[learned], extra.reshape(-1, v.shape[1])]), np.concatenate([labels[learned], given]), alike)
                      for v, (extra, given), alike in zip(x, more, (WORDS, 0)))
 
     models = fit([])
@@ -207,8 +208,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                           ).where("quality in (0, 1)")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     sample = known.where(draw < LABELLED / max(LABELLED, known.count()))
-    rows = sorted(map(tuple, views.join(F.broadcast(sample), "doc_id").select("row", *VIEWS, "quality").collect()))
-    model = co_train(views, known, [r[1:] for r in rows])
+    rows = views.join(F.broadcast(sample), "doc_id").select("row", *VIEWS, "quality").toArrow().sort_by("row")
+    model = co_train(views, known, rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
