@@ -9,10 +9,12 @@ version times and replaces the Parquet dimension.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlytics import schemas
 from playlytics.operators import media as media_ops
 from playlytics.plans import lake as lk
+from playlytics.sources import media_api
 
 
 def read_store(spark: SparkSession, lake: lk.Lake) -> DataFrame:
@@ -56,6 +58,22 @@ def ingest(spark: SparkSession, fetches: DataFrame, channels: DataFrame, lake: l
     return read_store(spark, lake)
 
 
+def ingest_from_api(spark: SparkSession, media: DataFrame, api: media_api.MediaApi, channels: DataFrame, lake: lk.Lake,
+                    patience: media_api.Patience = media_api.Patience(), at_once: int = 16) -> DataFrame:
+    """Fetch every ``media_id`` of ``media`` and apply the answers to the store.
+
+    Media that could not be fetched keep their stored record. Returns one row per media:
+    media_id, attempts, fetched, and the last ``error``, NULL for those fetched.
+    """
+    report = f"{lake.table('media_fetch_reports')}/{lk.new_version()}"
+    with lk.staging(spark, lake) as stage:
+        attempts = stage(media_api.fetch_media(media, api, patience, at_once), "attempts")
+        ingest(spark, attempts.drop("error"), channels, lake)
+        (attempts.groupBy("media_id").agg(F.count("*").alias("attempts"), F.max_by("error", "attempt").alias("error"))
+         .select("media_id", "attempts", F.col("error").isNull().alias("fetched"), "error").write.parquet(report))
+    return spark.read.parquet(report)
+
+
 def curate(spark: SparkSession, lake: lk.Lake) -> DataFrame:
     """Rebuild the curated media dimension from the store; returns it as written."""
     media_ops.media_curate(read_store(spark, lake)).write.mode("overwrite") \
