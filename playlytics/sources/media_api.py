@@ -24,8 +24,6 @@ from playlytics.schemas import MEDIA_FETCHES
 OK = 200
 #: The status of an attempt without a usable answer: no connection, or a body that is no JSON object.
 NO_ANSWER = 0
-#: Answers that another attempt will not change.
-FINAL = (400, 401, 403, 404, 410)
 
 _ATTEMPT = {"media_id": pa.string(), "fetched_at": pa.timestamp("us", "UTC"), "attempt": pa.int32(),
             "http_status": pa.int32(), "body": pa.string(), "error": pa.string()}
@@ -47,7 +45,7 @@ class Patience:
 
 
 def fetch_document(api: MediaApi, media_id: str, patience: Patience = Patience()) -> Iterator[dict]:
-    """The attempts for one media, up to the first that succeeds or cannot get better."""
+    """The attempts for one media, up to the first that succeeds."""
     for attempt in range(1, patience.attempts + 1):
         if attempt > 1:
             patience.sleep(patience.backoff * 2 ** (attempt - 2))
@@ -62,7 +60,7 @@ def fetch_document(api: MediaApi, media_id: str, patience: Patience = Patience()
             status, body, error = NO_ANSWER, None, f"{type(e).__name__}: {e}"
         yield {"media_id": media_id, "fetched_at": dt.datetime.now(dt.timezone.utc), "attempt": attempt,
                "http_status": status, "body": body, "error": error}
-        if error is None or status in FINAL:
+        if error is None:
             return
 
 

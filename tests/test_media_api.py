@@ -35,7 +35,6 @@ def test_attempts_and_pauses():
 
     assert attempts() == ([(200, None)], [])
     assert attempts((503, "busy"), (429, "")) == ([(503, "status 503"), (429, "status 429"), (200, None)], [0.5, 1.0])
-    assert attempts((404, "")) == ([(404, "status 404")], [])
     rows, _ = attempts(TimeoutError("slow"), (200, '{"id": 7'), (200, "[]"))
     assert [status for status, _ in rows] == [0, 0, 0] and rows[0][1] == "TimeoutError: slow"
 
@@ -45,11 +44,11 @@ def test_a_media_that_keeps_failing_is_skipped(spark):
     record = lambda m: (m, 7, f"Old {m}", "", "unknown", 1.0, "2024-01-01T00:00:00Z", "2024-02-01T00:00:00Z")
     media_loads.seed_store(spark.createDataFrame([record("m1"), record("m2")], MEDIA_RECORD), lake)
     asked = spark.createDataFrame([("m1",), ("m2",), ("m3",), ("m3",), (None,), ("m4",)], "media_id STRING")
-    api = MadeUpApi({"m1": [(503, "busy")] * 3, "m3": [OSError("reset")], "m4": [(404, "")]})
+    api = MadeUpApi({"m1": [(503, "busy")] * 3, "m3": [OSError("reset")], "m4": [(404, "")] * 3})
     channels = spark.createDataFrame([("m3", "News")], "media_id STRING, channel STRING")
     report = media_loads.ingest_from_api(spark, asked, api, channels, lake, Patience(backoff=0), at_once=2)
     assert sorted(map(tuple, report.collect())) == [
-        ("m1", 3, False, "status 503"), ("m2", 1, True, None), ("m3", 2, True, None), ("m4", 1, False, "status 404")]
+        ("m1", 3, False, "status 503"), ("m2", 1, True, None), ("m3", 2, True, None), ("m4", 3, False, "status 404")]
     stored = {r.media_id: (r.name, r.channel, r.duration) for r in media_loads.read_store(spark, lake).collect()}
     assert {m: name for m, (name, *_) in stored.items()} == {"m1": "Old m1", "m2": "New m2", "m3": "New m3"}
     assert stored["m3"][1:] == ("News", 12.5)
