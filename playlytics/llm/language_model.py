@@ -35,6 +35,8 @@ _PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Packed arrays that a block sends to, or gets from, one partition of a table.
 _PARCEL = "block bigint, kind int, bucket int, parts array<binary>"
 _WORDS, _PAIRS, _RESULTS = 0, 1, 2
+#: Stands for a missing doc_id while ids travel as plain numbers.
+_NO_ID = -(1 << 63)
 
 
 def _pack(values: np.ndarray, ascending: bool = False) -> bytes:
@@ -95,7 +97,7 @@ def _blocks(docs: DataFrame, learned: Column) -> DataFrame:
         if ids:
             yield block()
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), learned).mapInArrow(
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)), F.col("text").cast("binary"), learned).mapInArrow(
         run, "texts array<binary>")
     return rows.select(F.monotonically_increasing_id().alias("block"), "texts")
 
@@ -182,7 +184,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     learned from), base_score (log10 probability by unigrams alone) and score, the text's log10
     probability: of each token after the one before it where the pair was seen, else the backoff
     weight times the token's own probability. A word never seen in training passes its whole
-    mass on.
+    mass on. Rows with a null doc_id are scored like any other.
     """
     with bucketed(_blocks(docs, learned), "block", "token_blocks") as blocks:
         return _score_blocks(blocks)
@@ -263,7 +265,7 @@ def _score_blocks(blocks: DataFrame) -> DataFrame:
                     answers.as_py(), key=lambda a: a["bucket"])])
                 total = total + np.bincount(doc, n * weights[place], len(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(size.astype(np.int64)), pa.array(known.astype(np.int64)),
+                    [pa.array(ids, mask=ids == _NO_ID), pa.array(size.astype(np.int64)), pa.array(known.astype(np.int64)),
                      pa.array(np.full(len(ids), tokens, np.int64)), pa.array(base), pa.array(total)],
                     ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

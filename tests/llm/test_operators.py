@@ -235,6 +235,14 @@ def test_katz_scores_match_brute_force(spark, monkeypatch):
     assert len(untrained) == len(texts) and {r.score for r in untrained} == {0.0}
 
 
+def test_language_model_scores_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, "a c"), (None, "a b a"), (None, None)], "doc_id bigint, text string")
+    got = language_model.score_texts(docs, F.col("doc_id") > 0).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 1), (0, 4), (1, 4), (2, 3)]
+    same = [r.score for r in got if r.n_tokens == 4]
+    assert same[0] == pytest.approx(same[1]) and {r.train_tokens for r in got} == {7}
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(9)
     rows = [(i, _words(rng, 40) if i % 4 else " ".join(w + "%%%" for w in _words(rng, 40).split()), "s", None, 100)
