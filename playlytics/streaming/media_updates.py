@@ -48,7 +48,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, channels:
         changed = media_ops.changed_media(initial, log, channels)
         staged = stage(changed, "media_changed")
         if staged.limit(1).count() > 0:
-            media_loads._write_store(staged, lake.raw_media)
+            media_loads.write_store(staged, lake)
 
 
 def run(spark: SparkSession, source_dir: str, channels: DataFrame, lake: lk.Lake,

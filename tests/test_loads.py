@@ -257,19 +257,30 @@ def test_media_ingest_leaves_unchanged_media_files_alone(spark, small_dir):
     lake = lake_jobs.new_lake(spark, "media_files_test")
     media_loads.seed_store(tables.media_stored(spark, small_dir), lake)
     store = _local_path(lake.raw_media)
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{store}/media_id=*/*.json")}
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{store}/*/*.json")}
     media_loads.ingest(spark, tables.media_fetches(spark, small_dir),
                        tables.channel_map(spark, small_dir), lake)
     audit = jobs.media_ingest_audit(spark, small_dir)
     changed = {r.media_id for r in audit.where("outcome IN ('inserted', 'replaced')").collect()}
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{store}/media_id=*/*.json")}
-    for p, t in before.items():
-        media_id = p.split("media_id=")[1].split("/")[0]
-        if media_id not in changed:
-            assert after.get(p) == t
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{store}/*/*.json")}
+    assert before and all(after.get(p) == t for p, t in before.items())
+    written = [json.loads(line)["media_id"] for p in set(after) - set(before) for line in open(p, encoding="utf-8")]
+    assert sorted(written) == sorted(changed)
     assert_same_rows(media_loads.read_store(spark, lake), small_dir, MEDIA_INGEST_SQL)
 
 
+def test_media_files_do_not_grow_with_the_number_of_media(spark):
+    lake = lake_jobs.new_lake(spark, "media_many")
+    records = lambda n, name: spark.range(n).selectExpr(
+        "concat('m', id) AS media_id", "id", f"'{name}' AS name", "'' AS url", "'Unknown' AS channel",
+        "1.0D AS duration", "'' AS created_at", "'' AS updated_at")
+    media_loads.seed_store(records(500, "old"), lake)
+    media_loads.write_store(records(200, "new"), lake)
+    assert len(glob.glob(f"{_local_path(lake.raw_media)}/*/*.json")) < 50
+    stored = media_loads.read_store(spark, lake).groupBy("name").count().collect()
+    assert sorted(map(tuple, stored)) == [("new", 200), ("old", 300)]
+
+
 @pytest.mark.parametrize("step", ["write_raw_days", "write_landings", "write_curated", "clear_curated_days"])
 def test_interrupted_daily_load_is_made_good_by_the_next(spark, small_dir, monkeypatch, step):
     pages = tables.event_pages(spark, small_dir)
