@@ -281,6 +281,17 @@ def test_media_files_do_not_grow_with_the_number_of_media(spark):
     assert sorted(map(tuple, stored)) == [("new", 200), ("old", 300)]
 
 
+def test_raw_lines_are_parsed_once(spark):
+    lake = lake_jobs.new_lake(spark, "parsed_once")
+    at = lambda s: f"2024-01-01T00:00:0{s}Z"
+    rows = [("m1", "v1", None, "DE", "e1", 0.5, at(1), dt.date(2024, 1, 1)),
+            ("m1", None, "1.2.3.4", None, None, None, at(2), dt.date(2024, 1, 2))]
+    lk.write_raw_days(spark.createDataFrame(rows, RAW_EVENTS), lake)
+    raw = lk.read_raw(spark, lake)
+    assert raw._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert sorted(map(tuple, raw.select(RAW_EVENTS.names).collect()), key=repr) == sorted(rows, key=repr)
+
+
 @pytest.mark.parametrize("step", ["write_raw_days", "write_landings", "write_curated", "clear_curated_days"])
 def test_interrupted_daily_load_is_made_good_by_the_next(spark, small_dir, monkeypatch, step):
     pages = tables.event_pages(spark, small_dir)
