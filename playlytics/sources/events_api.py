@@ -1,7 +1,8 @@
 """The paged events API as a Spark data source, read in batches or as a stream.
 
-Every (media, day) is one request and one partition: its pages are fetched one after another
-until a short page, while other requests run beside it. Rows are the API's responses, of the
+Every (media, day) is one request: its pages are fetched one after another until a short page,
+while other requests run beside it. A partition makes one request or, when there are very many,
+a run of them, so that starting tasks never outweighs the fetching. Rows are the API's responses, of the
 same form as recorded ones, so loads, audits and streams take either. How a page is fetched is
 up to an ``EventsApi`` that the caller passes in; it travels to the executors.
 """
@@ -25,6 +26,9 @@ from playlytics.schemas import EVENT_PAGES
 
 OK = 200
 
+#: Partitions that one read is cut into at most.
+MAX_PARTITIONS = 256
+
 
 class EventsApi(Protocol):
     """What the source needs of the API; both methods must be safe to repeat."""
@@ -60,11 +64,31 @@ class FailedPage(RuntimeError):
 
 
 @dataclass
-class Request(InputPartition):
+class Request:
     media_id: str
     day: dt.date | None
 
 
+@dataclass
+class Run(InputPartition):
+    """Requests from place ``start`` up to ``stop`` in the list of every media's ``days``."""
+
+    start: int
+    stop: int
+    days: list
+
+    def requests(self, media: Sequence[str]) -> Iterator[Request]:
+        for place in range(self.start, self.stop):
+            yield Request(media[place // len(self.days)], self.days[place % len(self.days)])
+
+
+def runs(media: Sequence[str], days: list) -> list[Run]:
+    """Every media's ``days`` in runs of about equal length."""
+    total = len(media) * len(days)
+    parts = min(total, MAX_PARTITIONS)
+    return [Run(total * i // parts, total * (i + 1) // parts, days) for i in range(parts)]
+
+
 def _events_in(body: str) -> int | None:
     """How many events a body lists; None if it is no whole JSON array."""
     try:
@@ -121,10 +145,11 @@ class _Reader(DataSourceReader):
                 yield f
 
     def partitions(self) -> Sequence[InputPartition]:
-        return [Request(media, day) for day in self.days for media in self.media]
+        return runs(self.media, self.days)
 
-    def read(self, partition: Request | None) -> Iterator[tuple]:
-        return fetch_request(self.reads, partition) if partition else iter(())
+    def read(self, partition: Run | None) -> Iterator[tuple]:
+        for request in partition.requests(self.media) if partition else ():
+            yield from fetch_request(self.reads, request)
 
 
 class _StreamReader(DataSourceStreamReader):
@@ -141,10 +166,11 @@ class _StreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         after, last = (dt.date.fromisoformat(offset["day"]) for offset in (start, end))
-        return [Request(media, day) for day in _days(after + dt.timedelta(days=1), last) for media in self.reads.media]
+        return runs(self.reads.media, _days(after + dt.timedelta(days=1), last))
 
-    def read(self, partition: Request) -> Iterator[tuple]:
-        return fetch_request(self.reads, partition)
+    def read(self, partition: Run) -> Iterator[tuple]:
+        for request in partition.requests(self.reads.media):
+            yield from fetch_request(self.reads, request)
 
 
 def _register(spark: SparkSession, reads: ApiReads) -> str:

@@ -11,7 +11,8 @@ import pytest
 from playlytics.plans import event_loads, lake_jobs
 from playlytics.plans import lake as lk
 from playlytics.sources import event_pages
-from playlytics.sources.events_api import ApiReads, FailedPage, Request, fetch_request, read_events_api, stream_events_api
+from playlytics.sources.events_api import (MAX_PARTITIONS, ApiReads, FailedPage, Request, fetch_request,
+                                           read_events_api, runs, stream_events_api)
 from playlytics.streaming import page_ingest
 
 FIRST, LAST = dt.date(2024, 5, 1), dt.date(2024, 5, 3)
@@ -91,3 +92,12 @@ def test_a_stream_resumes_after_the_last_day_read(spark):
         first = first if last == 3 else {}
         assert all({r[0]: r[1] for r in seen}[day] == at for day, at in first.items())
         first = {r[0]: r[1] for r in seen}
+
+
+def test_very_many_requests_share_a_bounded_number_of_partitions():
+    media, days = [f"m{i}" for i in range(3001)], [FIRST, FIRST + dt.timedelta(days=1)]
+    parts = runs(media, days)
+    assert len(parts) == MAX_PARTITIONS
+    made = [(r.media_id, r.day) for part in parts for r in part.requests(media)]
+    assert made == [(m, day) for m in media for day in days]
+    assert runs([], days) == []
