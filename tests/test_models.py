@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playlytics.operators import engagement, models
 from playlytics.plans import jobs
+from playlytics.schemas import CURATED_EVENTS
 
 
 def _auc(df):
@@ -89,3 +90,18 @@ def test_a_visitor_who_played_everything_costs_others_no_candidates(spark):
     model = ALS(rank=2, maxIter=2, implicitPrefs=True, userCol="user", itemCol="item", ratingCol="rating").fit(ratings)
     got = {r.user: len(r.recommendations) for r in models.candidates_by_visitor(model, ratings, k=5).collect()}
     assert got == {0: 60} | {user: 6 for user in range(1, 40)}
+
+
+def test_segments_read_the_events_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def event(i):
+        read.add(1)
+        return (f"m{i % 7}", f"v{i % 40}", f"e{i}", i % 11 / 10, dt.datetime(2024, 5, 1 + i % 9, i % 24), "10.0.0.1", "DE",
+                dt.date(2024, 5, 1 + i % 9))
+
+    events = spark.createDataFrame(spark.sparkContext.range(400).map(event), CURATED_EVENTS)
+    models.visitor_features(events).collect()
+    once = read.value
+    assert models.visitor_segments(events).count() == 40
+    assert read.value == 2 * once
