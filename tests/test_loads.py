@@ -281,6 +281,19 @@ def test_media_files_do_not_grow_with_the_number_of_media(spark):
     assert sorted(map(tuple, stored)) == [("new", 200), ("old", 300)]
 
 
+def test_rows_written_by_day_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def row(i):
+        computed.add(1)
+        return dt.date(2024, 5, 1 + i % 3), i
+
+    rows = spark.createDataFrame(spark.sparkContext.range(60).map(row), "event_date DATE, n BIGINT")
+    lk.write_by_day(rows, str(tmp_path / "by_day"))
+    assert spark.read.parquet(str(tmp_path / "by_day")).agg(F.sum("n"), F.count("*")).first() == (1770, 60)
+    assert computed.value == 60
+
+
 def test_raw_lines_are_parsed_once(spark):
     lake = lake_jobs.new_lake(spark, "parsed_once")
     at = lambda s: f"2024-01-01T00:00:0{s}Z"
