@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from playlytics.operators import graph
 from playlytics.operators.curate import CURATED_EVENTS_CTE
 from playlytics.plans import jobs
 from tests.compare import duckdb_rows
@@ -82,3 +83,14 @@ def test_coview_rank_matches_dense_pagerank(spark, request, which):
     assert abs(sum(got.values()) - 1) < 1e-9
     for m, i in idx.items():
         assert abs(got[m] - score[i]) < 1e-8
+
+
+def test_coview_rank_broadcasts_no_text(spark, monkeypatch):
+    # Made-up plays: 12 visitors who each played two or three of five media.
+    rows = [(f"v{v}", f"m{(v * k) % 5}", 0.5) for v in range(12) for k in (1, 2, 4)]
+    events = spark.createDataFrame(rows, "visitor_id string, media_id string, watched_percent double")
+    sent, broadcast = [], graph.F.broadcast
+    monkeypatch.setattr(graph.F, "broadcast", lambda df: sent.append(df.dtypes) or broadcast(df))
+    scores = graph.media_coview_rank(events).collect()
+    assert abs(sum(r.score for r in scores) - 1) < 1e-9
+    assert sent and all(kind != "string" for columns in sent for _, kind in columns)
