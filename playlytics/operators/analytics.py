@@ -227,26 +227,36 @@ def weekly_cohort_retention(events: DataFrame) -> DataFrame:
 def rolling_7day_engagement(events: DataFrame, days: int = 7) -> DataFrame:
     """Per media and day, distinct loaders and viewers over the ``days`` days ending then.
 
-    Each (media, visitor, day) fact is spread to the days whose window holds it, then
-    counted once per (media, day); days without events inside a media's span are kept.
+    A visitor counts from an active day until ``days`` later. Only the days on which someone
+    begins or ceases to count are added up, so a fact costs the same for any length of window;
+    days without events inside a media's span are kept.
     """
     daily = _played_visitors(events, ["media_id", "event_date"])
-    spread = daily.select(
-        "media_id", "visitor_id", "played",
-        F.explode(F.sequence(F.col("event_date"),
-                             F.date_add(F.col("event_date"), days - 1))).alias("event_date"))
-    per = (spread.groupBy("media_id", "event_date", "visitor_id")
-           .agg(F.max("played").alias("played")))
-    counts = (per.groupBy("media_id", "event_date")
-              .agg(F.count(F.lit(1)).alias("loaders_7d"),
-                   F.count(F.when(F.col("played"), True)).alias("viewers_7d")))
+    earlier = (Window.partitionBy("media_id", "visitor_id").orderBy("event_date")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    day, played = F.col("event_date"), F.col("played")
+
+    def begins(last_active):  # a visitor who still counts from an earlier day is not counted twice
+        return F.greatest(day, F.date_add(last_active, days))
+
+    def step(at, loaders, viewers):
+        return F.struct(at.alias("event_date"), loaders.alias("loaders"), viewers.alias("viewers"))
+
+    one, none = F.lit(1), F.lit(0)
+    steps = daily.select("media_id", F.array(
+        step(begins(F.max(day).over(earlier)), one, none),
+        step(begins(F.max(F.when(played, day)).over(earlier)), none, F.when(played, one).otherwise(none)),
+        step(F.date_add(day, days), -one, F.when(played, -one).otherwise(none))).alias("steps"))
+    changes = (steps.select("media_id", F.inline("steps")).groupBy("media_id", "event_date")
+               .agg(F.sum("loaders").alias("loaders"), F.sum("viewers").alias("viewers")))
     span = events.groupBy("media_id").agg(F.min("event_date").alias("lo"),
                                           F.max("event_date").alias("hi"))
     calendar = span.select("media_id", F.explode(F.sequence("lo", "hi")).alias("event_date"))
-    out = calendar.join(counts, ["media_id", "event_date"], "left")
-    return out.select("media_id", "event_date",
-                      F.coalesce(F.col("loaders_7d"), F.lit(0)).cast("long").alias("loaders_7d"),
-                      F.coalesce(F.col("viewers_7d"), F.lit(0)).cast("long").alias("viewers_7d"))
+    so_far = Window.partitionBy("media_id").orderBy("event_date")
+    return calendar.join(changes, ["media_id", "event_date"], "left").select(
+        "media_id", "event_date",
+        *[F.sum(F.coalesce(F.col(c), none)).over(so_far).cast("long").alias(f"{c}_7d")
+          for c in ("loaders", "viewers")])
 
 
 def heavy_visitors_daily(events: DataFrame, k: int = 20) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from playlytics.operators import analytics
 from playlytics.operators.analytics import (AUDIENCE_RETENTION_CURVE_SQL,
                                             CHANNEL_DAILY_ENGAGEMENT_SQL,
                                             COMPLETION_RATE_DAILY_SQL,
@@ -67,3 +70,16 @@ CASES = [
 def test_matches_duckdb_statement(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_rolling_engagement_takes_windows_of_any_length(spark):
+    # Made-up views: one visitor comes back, the other never plays.
+    rows = [("m", "a", 1, 0.0), ("m", "a", 3, 0.5), ("m", "b", 3, 0.0), ("m", None, 6, 0.9)]
+    events = spark.createDataFrame([(m, v, dt.date(2024, 1, d), w) for m, v, d, w in rows],
+                                   "media_id string, visitor_id string, event_date date, watched_percent double")
+
+    def counts(days):
+        return [tuple(r)[2:] for r in analytics.rolling_7day_engagement(events, days).orderBy("event_date").collect()]
+
+    assert counts(2) == [(1, 0), (1, 0), (2, 1), (2, 1), (0, 0), (0, 0)]
+    assert counts(2_000_000_000) == [(1, 0), (1, 0), (2, 1), (2, 1), (2, 1), (2, 1)]
