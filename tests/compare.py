@@ -58,3 +58,15 @@ def assert_same_rows(df, tables_dir: str, sql: str, ordered: bool = False):
     assert not missing and not extra, (
         f"{len(got)} vs {len(expected)} rows; missing {list(missing.items())[:5]}; "
         f"extra {list(extra.items())[:5]}")
+
+
+def counted(df):
+    """The rows of ``df`` with a counter of how often Spark computes one of them."""
+    spark, schema = df.sparkSession, df.schema
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        computed.add(1)
+        return row
+
+    return spark.createDataFrame(df.rdd.map(count), schema), computed

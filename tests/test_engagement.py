@@ -45,6 +45,19 @@ def test_visitor_days_count_events_and_watch_time(spark, events):
                    (NEXT, "m2", "v2"): (1, 1, 1.0, 0.0)}
 
 
+def test_watch_time_sums_distinct_seconds_of_a_key_without_sorting(spark):
+    # One made-up event key with three plays, two of them equally long, and a load.
+    rows = [("m", "v", "e", w, _at(DAY, hour), None, None, DAY) for hour, w in enumerate([0.5, 0.5, 0.2, 0.0])]
+    named = [dict(zip(["media_id", "visitor_id", "event_key", "watched_percent", "event_timestamp", "ip_address",
+                       "country", "event_date"], r)) for r in rows]
+    events = spark.createDataFrame([tuple(r[f] for f in CURATED_EVENTS.names) for r in named], CURATED_EVENTS)
+    media = spark.createDataFrame([("m", 100.0)], "media_id string, duration double")
+    daily = engagement.visitor_engagement_daily(events, media)
+    assert [tuple(r) for r in daily.collect()] == [(DAY, "m", "v", 1, 1, 1.0, 70.0)]
+    plan = daily._jdf.queryExecution().sparkPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 def test_visitor_info_is_the_latest_event(events):
     got = {r.visitor_id: (r.country, r.ip_address) for r in engagement.visitor_info(events).collect()}
     assert got == {"v1": ("FR", "1.1.1.2"), "v2": ("PT", None), "v3": ("ES", None), None: ("IT", "3.3.3.3")}

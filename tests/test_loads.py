@@ -20,7 +20,7 @@ from playlytics.plans import lake as lk
 from playlytics.schemas import ERASURE_REQUESTS, EVENT_PAGES, RAW_EVENTS
 from playlytics.sources import event_pages, tables
 from playlytics.streaming import page_ingest
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, counted
 
 
 def _same(a, b):
@@ -253,6 +253,19 @@ def test_erasure_requests_apply_in_order_up_to_their_time(spark):
     assert tuple(again) == (0, 0)
 
 
+def test_erasure_reads_each_raw_line_once(spark, monkeypatch):
+    """Visitors and events are made up for this test."""
+    lake = lake_jobs.new_lake(spark, "erasure_reads_once")
+    lines = [("m", visitor, None, "DE", f"e{i}", 0.5, "2024-03-01T08:00:00Z", dt.date(2024, 3, 1))
+             for i, visitor in enumerate(["ann", "bob", "bob", None])]
+    event_loads.start_events(spark, spark.createDataFrame(lines, RAW_EVENTS), lake)
+    raw, computed = counted(lk.read_raw_with_sources(spark, lake, [dt.date(2024, 3, 1)]))
+    monkeypatch.setattr(lk, "read_raw_with_sources", lambda *_: raw)
+    erasure.erase_visitors(spark, lake, spark.createDataFrame([("bob",)], "visitor_id string"))
+    assert computed.value == 4
+    assert {r.event_key for r in lk.read_raw(spark, lake).collect()} == {"e0", "e3"}
+
+
 def test_media_ingest_leaves_unchanged_media_files_alone(spark, small_dir):
     lake = lake_jobs.new_lake(spark, "media_files_test")
     media_loads.seed_store(tables.media_stored(spark, small_dir), lake)
