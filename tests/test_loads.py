@@ -266,6 +266,14 @@ def test_erasure_reads_each_raw_line_once(spark, monkeypatch):
     assert {r.event_key for r in lk.read_raw(spark, lake).collect()} == {"e0", "e3"}
 
 
+def test_event_times_are_parsed_once(spark):
+    raw = spark.createDataFrame([("m", "v", None, "DE", "e", 0.5, "2024-03-01T23:00:00-02:00", dt.date(2024, 3, 1)),
+                                 ("m", "v", None, "DE", "e", 0.5, "N/A", dt.date(2024, 3, 1))], RAW_EVENTS)
+    events = curate_events(raw)
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    assert [r.event_date for r in events.collect()] == [dt.date(2024, 3, 2)]
+
+
 def test_media_ingest_leaves_unchanged_media_files_alone(spark, small_dir):
     lake = lake_jobs.new_lake(spark, "media_files_test")
     media_loads.seed_store(tables.media_stored(spark, small_dir), lake)
