@@ -27,7 +27,8 @@ def salvage_raw_tree(spark: SparkSession, lake: lk.Lake, table: str | None = Non
     second run adds nothing. Returns one row per landed day: lines, broken_lines, rejected_lines
     and loaded_lines, which together are all lines.
     """
-    event_loads.backfill(spark, lk.read_raw(spark, lake), lake, table)
+    with lk.staging(spark, lake) as stage:  # the lines are parsed once for events and rejects
+        event_loads.backfill(spark, stage(lk.read_raw(spark, lake), "whole_lines"), lake, table)
     (lk.broken_lines(spark, lake).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("event_date").parquet(lake.rejects("broken_lines")))
     count = lambda df, name: df.groupBy("event_date").agg(F.count("*").alias(name))

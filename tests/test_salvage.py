@@ -7,6 +7,7 @@ from collections import Counter
 
 from playlytics.plans import lake as lk
 from playlytics.plans import lake_jobs, salvage
+from tests.compare import counted
 
 
 def test_broken_lines_are_kept_and_whole_ones_loaded(spark):
@@ -27,3 +28,15 @@ def test_broken_lines_are_kept_and_whole_ones_loaded(spark):
         events = {(r.media_id, r.event_key, r.watched_percent, r.event_date.isoformat()) for r in lk.read_curated(spark, lake).collect()}
         assert events == {("m1", "k1", 0.5, "2024-05-02"), ("m1", "k2", 0.5, "2024-05-02"), ("m1", "k9", 0.5, "2024-05-03"),
                           ("m3", None, None, "2024-05-01")}
+
+
+def test_whole_lines_are_parsed_once(spark, monkeypatch):
+    """The lines are made up; the last is deliberately cut short."""
+    lake = lake_jobs.new_lake(spark, "salvage_once")
+    lines = ['{"media_id":"m","event_timestamp":"2024-05-01T10:00:00Z"}', '{"media_id":"m","event_timestamp":"N/A"}', '{"media']
+    spark.createDataFrame([(line, dt.date(2024, 5, 1)) for line in lines], "value STRING, event_date DATE").write.partitionBy(
+        "event_date").text(lake.raw_events)
+    raw, computed = counted(lk.read_raw(spark, lake))
+    monkeypatch.setattr(lk, "read_raw", lambda *_: raw)
+    assert [tuple(r) for r in salvage.salvage_raw_tree(spark, lake).collect()] == [(dt.date(2024, 5, 1), 3, 1, 1, 1)]
+    assert computed.value == 2
